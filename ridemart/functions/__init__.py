@@ -3,12 +3,14 @@
 from ridemart.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from ridemart.functions.parsing import (
     as_text,
+    normalized_key,
     parse_boolean,
     parse_date,
     parse_decimal,
     parse_float,
     parse_int,
     parse_local_timestamp,
+    strip_blanks,
 )
 from ridemart.functions.timeparts import (
     age_years,
@@ -31,6 +33,7 @@ __all__ = [
     "haversine_km",
     "hour_of_epoch",
     "minute_of_epoch",
+    "normalized_key",
     "parse_boolean",
     "parse_date",
     "parse_decimal",
@@ -38,6 +41,7 @@ __all__ = [
     "parse_int",
     "parse_local_timestamp",
     "quarter_hour_slot",
+    "strip_blanks",
     "unit_vector",
     "utc_instant",
 ]

@@ -76,3 +76,13 @@ def as_text(c: Column | str, source_type: DataType = StringType()) -> Column:
     if isinstance(source_type, StringType):
         return c
     return c.cast("string")
+
+
+def strip_blanks(c: Column | str) -> Column:
+    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
+def normalized_key(c: Column | str) -> Column:
+    """Text with surrounding white space removed and lower-cased; NULL stays NULL."""
+    return F.lower(strip_blanks(c))

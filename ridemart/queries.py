@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridemart.plans import model, reports
+from ridemart.plans import (
+    model,
+    quality,
+    reports,
+    rider_analytics,
+    spend_analytics,
+    station_analytics,
+    trip_analytics,
+)
 from ridemart.plans.model import Star
 
 
@@ -99,3 +107,229 @@ def spend_vs_ride_time(spark: SparkSession, source_dir: str) -> DataFrame:
         s.fact_payments(), s.fact_trips(), s.dim_date(), days=s.calendar_days
     )
 
+
+
+# ----------------------------------------------------------------- data quality
+
+
+def trips_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.trips_distinct(_star(spark, source_dir).exports.trips())
+
+
+def trip_redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.trip_redelivery_report(_star(spark, source_dir).exports.trips())
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _star(spark, source_dir).exports
+    return quality.orphan_references(e.trips(), e.payments(), e.riders(), e.stations())
+
+
+def stations_without_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _star(spark, source_dir).exports
+    return quality.stations_without_trips(e.stations(), e.trips())
+
+
+def station_name_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.station_name_clashes(_star(spark, source_dir).exports.stations())
+
+
+def rider_account_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rider_account_anomalies(_star(spark, source_dir).exports.riders())
+
+
+def trips_outside_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.trips_outside_account(_star(spark, source_dir).trips_enriched())
+
+
+def parse_failure_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _star(spark, source_dir).exports
+    return quality.parse_failure_profile({t: e.read(t) for t in ("payments", "riders", "stations", "trips")})
+
+
+def payment_amount_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.payment_amount_audit(_star(spark, source_dir).exports.payments())
+
+
+# --------------------------------------------------------------- trip analytics
+
+
+def ride_duration_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.ride_duration_histogram(_star(spark, source_dir).fact_trips())
+
+
+def ride_time_by_hour_slot(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return trip_analytics.ride_time_by_hour_slot(s.trips_enriched(), s.in_calendar)
+
+
+def ride_time_by_station_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.ride_time_by_station_sets(_star(spark, source_dir).fact_trips())
+
+
+def ride_time_weekday_vs_weekend(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return trip_analytics.ride_time_weekday_vs_weekend(s.trips_enriched(), s.in_calendar)
+
+
+def ride_time_by_rideable_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.ride_time_by_rideable_type(_star(spark, source_dir).fact_trips())
+
+
+def ride_time_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.ride_time_cube(_star(spark, source_dir).trips_enriched())
+
+
+def rideable_type_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return trip_analytics.rideable_type_by_month(s.fact_trips(), s.in_calendar)
+
+
+def round_trip_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.round_trip_share(_star(spark, source_dir).fact_trips())
+
+
+def busiest_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.busiest_days(_star(spark, source_dir).fact_trips())
+
+
+def approx_ride_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.approx_ride_time_quantiles(_star(spark, source_dir).trips_enriched())
+
+
+def approx_distinct_riders_by_station_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.approx_distinct_riders_by_station_month(_star(spark, source_dir).fact_trips())
+
+
+def approx_heavy_station_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.approx_heavy_station_pairs(_star(spark, source_dir).fact_trips())
+
+
+def stratified_trip_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return trip_analytics.stratified_trip_sample(
+        s.exports.trips(), lambda kept: model.fact_trips(kept, s.dim_riders())
+    )
+
+
+def concurrent_rides_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.concurrent_rides_peak(_star(spark, source_dir).trips_enriched())
+
+
+# -------------------------------------------------------------- rider analytics
+
+
+def rider_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rider_analytics.rider_monthly_activity(_star(spark, source_dir).fact_trips())
+
+
+def rider_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return rider_analytics.rider_lifetime_summary(s.dim_riders(), s.fact_trips(), s.fact_payments())
+
+
+def active_accounts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return rider_analytics.active_accounts_by_month(s.dim_riders(), s.dim_date(), s.calendar_begin, s.calendar_end)
+
+
+def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return rider_analytics.signup_cohort_retention(s.dim_riders(), s.fact_trips())
+
+
+def trip_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rider_analytics.trip_chains(_star(spark, source_dir).fact_trips())
+
+
+def rider_ride_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rider_analytics.rider_ride_gaps(_star(spark, source_dir).fact_trips())
+
+
+# -------------------------------------------------------------- spend analytics
+
+
+def spend_rollup_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return spend_analytics.spend_rollup_by_period(s.fact_payments(), s.in_calendar)
+
+
+def member_spend_by_signup_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spend_analytics.member_spend_by_signup_age(_star(spark, source_dir).payments_enriched())
+
+
+def spend_by_avg_rides_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return spend_analytics.spend_by_avg_rides_per_month(s.payments_enriched(), s.trips_enriched(), s.in_calendar)
+
+
+def spend_by_minutes_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return spend_analytics.spend_by_minutes_per_month(s.fact_payments(), s.fact_trips(), s.in_calendar)
+
+
+def payments_without_rides(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return spend_analytics.payments_without_rides(s.fact_payments(), s.fact_trips(), s.in_calendar)
+
+
+def top_spenders_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return spend_analytics.top_spenders_per_month(s.fact_payments(), s.in_calendar)
+
+
+def running_spend_per_rider(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spend_analytics.running_spend_per_rider(_star(spark, source_dir).fact_payments())
+
+
+def spend_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return spend_analytics.spend_month_over_month(s.fact_payments(), s.in_calendar)
+
+
+# ------------------------------------------------------------ station analytics
+
+
+def station_daily_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_daily_flow(_star(spark, source_dir).fact_trips())
+
+
+def station_hour_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_hour_of_week(_star(spark, source_dir).trips_enriched())
+
+
+def station_peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_peak_hour(_star(spark, source_dir).trips_enriched())
+
+
+def top_station_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.top_station_pairs(_star(spark, source_dir).fact_trips())
+
+
+def station_pair_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_pair_imbalance(_star(spark, source_dir).fact_trips())
+
+
+def nearest_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.nearest_station(_star(spark, source_dir).dim_stations())
+
+
+def ride_distance_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return station_analytics.ride_distance_by_type(s.fact_trips(), s.dim_stations())
+
+
+def station_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_components(_star(spark, source_dir).fact_trips())
+
+
+def station_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_flow_rank(_star(spark, source_dir).fact_trips())
+
+
+def station_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_zones(_star(spark, source_dir).dim_stations())
+
+
+def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_demand_forecast(_star(spark, source_dir).fact_trips())
