@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.plans import (
     model,
+    pipeline,
     quality,
     reports,
     rider_analytics,
@@ -19,6 +20,8 @@ from ridemart.plans import (
     trip_analytics,
 )
 from ridemart.plans.model import Star
+from ridemart.sources.warehouse import Warehouse
+from ridemart.streaming import jobs as stream_jobs
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -333,3 +336,61 @@ def station_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_analytics.station_demand_forecast(_star(spark, source_dir).fact_trips())
+
+
+# -------------------------------------------------------- stored warehouse
+
+
+def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run all seventeen jobs and store their tables; one row per stored table."""
+    return pipeline.rebuild(spark, source_dir)
+
+
+def fact_trips_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the trips fact partitioned by start year and month; rows per partition."""
+    path = f"{Warehouse(spark).root}/fact_trips_by_start_month"
+    stored = pipeline.write_partitioned_by_month(_star(spark, source_dir).fact_trips(), path)
+    return pipeline.rows_per_partition(stored)
+
+
+def trip_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store clean and quarantined raw trips; returns the quarantined rows."""
+    e = _star(spark, source_dir).exports
+    return pipeline.store_quarantine(Warehouse(spark), e.trips(), e.riders(), e.stations())
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_source(source_dir: str, table: str) -> str:
+    """Deliveries of a table are the Parquet files named `<table>*.parquet`."""
+    return f"{source_dir.rstrip('/')}/{table}*.parquet"
+
+
+def stream_ingest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _stream_source(source_dir, "trips")
+    return stream_jobs.run_ingest_trips(spark, src, stream_jobs.fresh_state_dir(spark, "ingest_trips", src))
+
+
+def stream_trip_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _stream_source(source_dir, "trips")
+    return stream_jobs.run_trip_dedup(spark, src, stream_jobs.fresh_state_dir(spark, "trip_dedup", src))
+
+
+def stream_station_departures_15min(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _stream_source(source_dir, "trips")
+    return stream_jobs.run_station_departures(
+        spark, src, stream_jobs.fresh_state_dir(spark, "station_departures", src)
+    )
+
+
+def stream_station_departures_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _stream_source(source_dir, "trips")
+    return stream_jobs.run_station_departures(
+        spark, src, stream_jobs.fresh_state_dir(spark, "station_departures_wm", src), watermark="2 hours"
+    )
+
+
+def stream_rider_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _stream_source(source_dir, "payments")
+    return stream_jobs.run_rider_spend_totals(spark, src, stream_jobs.fresh_state_dir(spark, "rider_spend", src))
