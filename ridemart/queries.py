@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.plans import (
+    learning,
     model,
     pipeline,
     quality,
@@ -394,3 +395,15 @@ def stream_station_departures_watermarked(spark: SparkSession, source_dir: str)
 def stream_rider_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _stream_source(source_dir, "payments")
     return stream_jobs.run_rider_spend_totals(spark, src, stream_jobs.fresh_state_dir(spark, "rider_spend", src))
+
+
+# ------------------------------------------------------------------ learning
+
+
+def member_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return learning.member_classifier(s.trips_enriched(), s.dim_riders())
+
+
+def ride_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.ride_duration_model(_star(spark, source_dir).trips_enriched())
