@@ -1,7 +1,7 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Each iteration is a join and a grouped aggregate; the driver only loops and
-reads back one or two scalars to test convergence. Lineage is cut with
+reads back one scalar now and then to test convergence. Lineage is cut with
 reliable checkpoints in the session's checkpoint folder, so a lost executor
 recomputes at most a few iterations.
 """
@@ -69,19 +69,26 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_iterations: int = 300,
-    checkpoint_every: int = 10,
+    tolerance: float = 1e-11,
+    max_iterations: int = 600,
+    check_every: int = 8,
 ) -> DataFrame:
     """(id, rank) of damped PageRank with weighted edges and dangling nodes.
 
     `edges` has `src`, `dst`, `weight` (no self loops). Rank mass of nodes
-    without out-edges is spread evenly over all nodes. Iterates until the L1
-    change of the ranks falls below `tolerance`.
+    without out-edges is spread evenly over all nodes, like the teleport
+    share. With that choice the ranks are proportional to the fixed point of
+    x = (1 - d) / N + d * P'x, where P' moves each node's value along its
+    out-edges and simply loses a dangling node's value; so every step is one
+    join and one grouped sum with no global term, steps chain lazily, and one
+    sum at the end normalises x to ranks. Every `check_every` steps x is
+    checkpointed and the L1 change of the last step read back; iteration stops
+    once it is below `tolerance` (the ranks' relative error is then a few
+    times the tolerance divided by the smallest rank).
     """
     spark: SparkSession = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    ids = nodes.select("id").distinct()
+    ids = nodes.select("id").distinct().checkpoint(eager=True)
     n = ids.count()
     if n == 0:
         return ids.withColumn("rank", F.lit(0.0))
@@ -91,33 +98,33 @@ def pagerank(
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
         .checkpoint(eager=True)
     )
-    has_out = out_weight.select(F.col("src").alias("id"), F.lit(False).alias("_dangling"))
-    base = ids.join(has_out, "id", "left").select(
-        "id", F.coalesce("_dangling", F.lit(True)).alias("dangling")
-    )
-    ranks = base.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    dangling_mass = ranks.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
     teleport = (1.0 - damping) / n
-    for step in range(1, max_iterations + 1):
-        inflow = share.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
+
+    # Shuffle joins: a broadcast inside a chain of lazy steps would run one
+    # extra job per step to collect the small side.
+    def step(x: DataFrame) -> DataFrame:
+        inflow = share.join(x.select(F.col("id").alias("src"), "x").hint("shuffle_hash"), "src").groupBy(
             F.col("dst").alias("id")
-        ).agg(F.sum(F.col("rank") * F.col("_p")).alias("_in"))
-        spread = dangling_mass / n
-        new = base.join(inflow, "id", "left").select(
-            "id", "dangling", (F.lit(teleport) + damping * (F.coalesce("_in", F.lit(0.0)) + F.lit(spread))).alias("rank")
+        ).agg(F.sum(F.col("x") * F.col("_p")).alias("_in"))
+        return ids.join(inflow.hint("shuffle_hash"), "id", "left").select(
+            "id", (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0))).alias("x")
         )
-        new = _cut(new, step, checkpoint_every)
-        stats = (
-            new.join(ranks.select("id", F.col("rank").alias("_old")), "id")
-            .agg(
-                F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("mass"),
-            )
-            .first()
+
+    x = ids.withColumn("x", F.lit(1.0 / n)).checkpoint(eager=True)
+    done = 0
+    while done < max_iterations:
+        current = x
+        for _ in range(check_every - 1):
+            current = step(current)
+        last = current.checkpoint(eager=True)
+        x = step(last).checkpoint(eager=True)
+        done += check_every
+        delta = (
+            x.join(last.select("id", F.col("x").alias("_old")), "id")
+            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))))
+            .first()[0]
         )
-        ranks.unpersist()
-        ranks = new
-        dangling_mass = stats["mass"] or 0.0
-        if stats["delta"] < tolerance:
+        if delta < tolerance:
             break
-    return ranks.select("id", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))

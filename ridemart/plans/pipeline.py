@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +24,7 @@ from ridemart.plans import model, quality, reports
 from ridemart.sources.exports import Exports
 from ridemart.sources.warehouse import Warehouse
 
-# Stored table names in run order, with the tables each job reads.
+# Stored table names in run order.
 JOB_ORDER = (
     "bronze_payments",
     "bronze_riders",
@@ -44,6 +45,15 @@ JOB_ORDER = (
     "gold_payments_per_rides_minutes",
 )
 
+# Jobs in dependency waves: every job reads only tables of earlier waves, so
+# the jobs of one wave run as concurrent Spark jobs.
+WAVES = (
+    ("bronze_payments", "bronze_riders", "bronze_stations", "bronze_trips", "dim_date"),
+    ("dim_riders", "dim_stations"),
+    ("fact_trips", "fact_payments"),
+    JOB_ORDER[9:],
+)
+
 
 @dataclass
 class Rebuild:
@@ -88,22 +98,48 @@ class Rebuild:
         }
         return jobs[name]()
 
-    def run(self, after_job: Callable[[str], None] | None = None) -> DataFrame:
-        """Run every job not yet committed in this run; returns (table_name, row_count)."""
+    def _run_job(self, name: str, after_job: Callable[[str], None] | None) -> int:
+        cluster = "date" if name == "dim_date" else None
+        rows = self.warehouse.replace(self.job(name), name, run_id=self.run_id, cluster_by=cluster)
+        if after_job is not None:
+            after_job(name)
+        return rows
+
+    def run(self, after_job: Callable[[str], None] | None = None, parallel: bool = True) -> DataFrame:
+        """Run every job not yet committed in this run; returns (table_name, row_count).
+
+        Jobs of one wave run concurrently (`parallel=True`). If any job fails,
+        the others of its wave still finish and commit, and the first error is
+        raised; a rerun with the same `run_id` continues from there.
+        """
         self.warehouse.ensure_namespace()
         done = self.warehouse.latest(self.run_id)
         counts: dict[str, int] = {}
-        for name in JOB_ORDER:
-            if name in done:
-                path, rows = done[name]
-                self.warehouse.adopt(name, path)
-                counts[name] = rows
+        for wave in WAVES:
+            todo = []
+            for name in wave:
+                if name in done:
+                    path, rows = done[name]
+                    self.warehouse.adopt(name, path)
+                    counts[name] = rows
+                else:
+                    todo.append(name)
+            if not todo:
                 continue
-            df = self.job(name)
-            cluster = "date" if name == "dim_date" else None
-            counts[name] = self.warehouse.replace(df, name, run_id=self.run_id, cluster_by=cluster)
-            if after_job is not None:
-                after_job(name)
+            errors: list[BaseException] = []
+            if parallel and len(todo) > 1:
+                with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                    futures = {pool.submit(self._run_job, n, after_job): n for n in todo}
+                    for fut, name in futures.items():
+                        try:
+                            counts[name] = fut.result()
+                        except BaseException as err:
+                            errors.append(err)
+            else:
+                for name in todo:
+                    counts[name] = self._run_job(name, after_job)
+            if errors:
+                raise errors[0]
         return self.spark.createDataFrame(
             [(n, counts[n]) for n in JOB_ORDER], "table_name string, row_count bigint"
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import hour_of_epoch, minute_of_epoch, normalized_key, quarter_hour_slot
 from ridemart.plans.reports import ride_time
+from ridemart.sources.storage import ensure_checkpoint_dir
 
 
 def _epoch(fact: DataFrame, which: str = "start") -> Column:
@@ -212,7 +213,9 @@ def concurrent_rides_peak(fact: DataFrame) -> DataFrame:
     events = rides.select(
         F.explode(F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("d")), F.struct(F.col("e").alias("t"), F.lit(-1).alias("d")))).alias("x")
     ).select("x.t", "x.d")
-    per_second = events.groupBy("t").agg(F.sum("d").cast("long").alias("d"))
+    # At most one row per second of the span: stored once, read three times.
+    ensure_checkpoint_dir(fact.sparkSession)
+    per_second = events.groupBy("t").agg(F.sum("d").cast("long").alias("d")).checkpoint(eager=True)
     span = per_second.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     midnights = span.select(
         F.explode(F.sequence(_day(F.col("lo")), _day(F.col("hi")))).alias("day")

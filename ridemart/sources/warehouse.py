@@ -89,7 +89,10 @@ class Warehouse:
         record = self.spark.createDataFrame(
             [(name, path, run_id, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
         )
-        record.coalesce(1).write.mode("append").parquet(self.commit_log)
+        # One folder per record, so concurrent writers never share a folder.
+        record.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.commit_log}/{name}-{uuid.uuid4().hex}"
+        )
         return rows
 
     def _point(self, name: str, path: str) -> None:
@@ -105,8 +108,9 @@ class Warehouse:
     def commits(self) -> DataFrame:
         """Every recorded write, newest last; empty when nothing was written yet."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception as err:  # the log folder does not exist before the first write
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commit_log}/*")
+        except Exception as err:
+            # The log folder does not exist before the first write.
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
