@@ -179,16 +179,38 @@ def approx_heavy_station_pairs(fact: DataFrame, share: float = 0.001) -> DataFra
     return pairs.filter(F.col("trips") >= F.lit(share * total))
 
 
-def stratified_trip_sample(raw_trips: DataFrame, build_fact, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """About `fraction` of the trips of every start station, each row drawn alone.
-
-    Every raw row with a start station is kept independently with probability
-    `fraction`, so each station's stratum is sampled at the same rate. The draw
-    happens right after the scan, where it is repeatable for a given input,
-    and the fact is then built from the kept rows only.
+def _uniform(*cols: Column, seed: int) -> Column:
+    """A repeatable pseudo-random number in [0, 1) from the row's values."""
+    h = F.xxhash64(F.lit(seed), *cols)
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+
+
+def stratified_trip_sample(
+    fact: DataFrame, fraction: float = 0.01, seed: int = 7, exact_below: int = 1_000_000
+) -> DataFrame:
+    """About `fraction` of the trips of every start station.
+
+    Rows get a repeatable uniform number from their values. Within a station
+    of n rows, rows ordered by it are kept at evenly spaced ranks starting
+    from a random offset (systematic sampling): every row is kept with
+    probability `fraction` and the station keeps floor or ceil of
+    n * fraction rows. Stations with `exact_below` rows or more keep each row
+    independently with probability `fraction` instead, so no station's rows
+    are ever ordered in one task; at that size the count stays within a few
+    standard deviations of n * fraction.
     """
-    kept = raw_trips.filter(F.col("start_station_id").isNotNull()).filter(F.rand(seed) < fraction)
-    return build_fact(kept)
+    cols = list(fact.columns)
+    t = fact.filter(F.col("start_station_id").isNotNull()).withColumn("_u", _uniform(*[F.col(c) for c in cols], seed=seed))
+    sizes = t.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("_n"))
+    t = t.join(sizes, "start_station_id")
+    small = t.filter(F.col("_n") < exact_below)
+    rank = F.row_number().over(Window.partitionBy("start_station_id").orderBy("_u", *cols))
+    offset = _uniform(F.col("start_station_id"), seed=seed + 1)
+    kept_small = small.withColumn("_r", rank).filter(
+        F.floor(F.col("_r") * fraction + offset) > F.floor((F.col("_r") - 1) * fraction + offset)
+    )
+    kept_large = t.filter((F.col("_n") >= exact_below) & (F.col("_u") < fraction))
+    return kept_small.select(*cols).unionByName(kept_large.select(*cols))
 
 
 # ---------------------------------------------------------------- concurrency

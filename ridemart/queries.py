@@ -210,10 +210,7 @@ def approx_heavy_station_pairs(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stratified_trip_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
-    return trip_analytics.stratified_trip_sample(
-        s.exports.trips(), lambda kept: model.fact_trips(kept, s.dim_riders())
-    )
+    return trip_analytics.stratified_trip_sample(_star(spark, source_dir).fact_trips())
 
 
 def concurrent_rides_peak(spark: SparkSession, source_dir: str) -> DataFrame:
