@@ -49,33 +49,35 @@ def quarter_hour_slot(minute: Column, width: int = 15) -> Column:
     return F.floor(minute / width) + 1
 
 
-def age_years(at_local: Column, birthday: Column) -> Column:
-    """Whole years from `birthday` (a date) to `at_local` (a `timestamp_ntz` or date).
+def months_elapsed(at_local: Column, since: Column) -> Column:
+    """Fractional months from `since` (a date) to `at_local` (a `timestamp_ntz`).
 
-    Months elapsed use a 31-day month for the fraction: none when both days of
-    month are equal or both are month ends, else (day difference plus the
-    time-of-day difference in days) / 31. The months are rounded to 8 places
-    and divided by 12, truncating toward zero. Someone born on 29 February
-    thus ages on 28 February in common years.
+    Whole months from the year and month, plus a fraction on a 31-day month:
+    none when both days of month are equal or both are month ends, else
+    (day difference plus the time-of-day difference in days) / 31. Rounded
+    to 8 places.
     """
     at_date = F.to_date(at_local)
     seconds_of_day = (
         F.hour(at_local) * 3600 + F.minute(at_local) * 60 + F.second(at_local)
     ).cast("double")
-    whole_months = (F.year(at_date) - F.year(birthday)) * 12 + (
-        F.month(at_date) - F.month(birthday)
-    )
-    same_day = F.dayofmonth(at_date) == F.dayofmonth(birthday)
-    both_month_ends = (at_date == F.last_day(at_date)) & (birthday == F.last_day(birthday))
+    whole_months = (F.year(at_date) - F.year(since)) * 12 + (F.month(at_date) - F.month(since))
+    same_day = F.dayofmonth(at_date) == F.dayofmonth(since)
+    both_month_ends = (at_date == F.last_day(at_date)) & (since == F.last_day(since))
     fraction = (
-        (F.dayofmonth(at_date) - F.dayofmonth(birthday)).cast("double")
-        + seconds_of_day / SECONDS_PER_DAY
+        (F.dayofmonth(at_date) - F.dayofmonth(since)).cast("double") + seconds_of_day / SECONDS_PER_DAY
     ) / 31.0
-    months = whole_months.cast("double") + F.when(same_day | both_month_ends, F.lit(0.0)).otherwise(
-        fraction
-    )
-    months = F.round(months, 8)
-    return (months / 12.0).cast("int")
+    months = whole_months.cast("double") + F.when(same_day | both_month_ends, F.lit(0.0)).otherwise(fraction)
+    return F.round(months, 8)
+
+
+def age_years(at_local: Column, birthday: Column) -> Column:
+    """Whole years from `birthday` (a date) to `at_local` (a `timestamp_ntz`).
+
+    `months_elapsed` divided by 12 and truncated toward zero, so someone born
+    on 29 February ages on 28 February in common years.
+    """
+    return (months_elapsed(at_local, birthday) / 12.0).cast("int")
 
 
 def age_years_between_dates(at_date: Column, birthday: Column) -> Column:

@@ -1,7 +1,7 @@
 """Landing tables, dimensions, the calendar and the two facts.
 
 Each job is a pure function from DataFrames to a DataFrame; storing results is
-left to `ridemart.plans.warehouse`. `Star` wires the jobs together over one
+left to `ridemart.plans.pipeline`. `Star` wires the jobs together over one
 folder of raw exports so that every query can ask for the model it needs.
 
 Joins are written without hints except for the calendar, whose size is fixed
@@ -33,6 +33,17 @@ from ridemart.functions import (
     parse_local_timestamp,
     utc_instant,
 )
+from ridemart.functions.calendar import (
+    date_key,
+    date_series,
+    iso_week,
+    month_end_flag,
+    month_name,
+    weekday_flag,
+    weekday_from_monday,
+    weekday_from_sunday,
+    weekday_name,
+)
 from ridemart.sources.exports import EXPORT_COLUMNS, Exports
 
 CALENDAR_BEGIN = "2015-01-01"
@@ -133,26 +144,21 @@ def calendar_days(begin: str, end: str) -> int:
 
 def dim_date(spark: SparkSession, begin: str = CALENDAR_BEGIN, end: str = CALENDAR_END) -> DataFrame:
     """One row per day from `begin` to `end`, both included, with its attributes."""
-    days = spark.range(1).select(
-        F.explode(
-            F.sequence(F.to_date(F.lit(begin)), F.to_date(F.lit(end)), F.expr("INTERVAL 1 DAY"))
-        ).alias("date")
-    )
     d = F.col("date")
-    return days.select(
-        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).alias("date_int"),
+    return date_series(spark, begin, end).select(
+        date_key(d).alias("date_int"),
         d,
         F.year(d).alias("year"),
-        F.date_format(d, "MMMM").alias("calendar_month"),
+        month_name(d).alias("calendar_month"),
         F.month(d).alias("month"),
-        F.date_format(d, "EEEE").alias("calendar_day"),
-        F.dayofweek(d).alias("day_of_week"),
-        (F.weekday(d) + 1).alias("day_of_week_start_monday"),
-        F.when(F.weekday(d) < 5, "Y").otherwise("N").alias("is_week_day"),
+        weekday_name(d).alias("calendar_day"),
+        weekday_from_sunday(d).alias("day_of_week"),
+        weekday_from_monday(d).alias("day_of_week_start_monday"),
+        weekday_flag(d).alias("is_week_day"),
         F.dayofmonth(d).alias("day_of_month"),
-        F.when(d == F.last_day(d), "Y").otherwise("N").alias("is_last_day_of_month"),
+        month_end_flag(d).alias("is_last_day_of_month"),
         F.dayofyear(d).alias("day_of_year"),
-        F.weekofyear(d).alias("week_of_year_iso"),
+        iso_week(d).alias("week_of_year_iso"),
         F.quarter(d).alias("quarter_of_year"),
     )
 

@@ -95,6 +95,14 @@ class Warehouse:
         )
         return rows
 
+    def replace_from_query(self, name: str, sql: str, run_id: str | None = None, **kw) -> int:
+        """Replace table `name` with the rows of a SELECT statement."""
+        return self.replace(self.spark.sql(sql), name, run_id=run_id, **kw)
+
+    def drop(self, name: str) -> None:
+        """Forget table `name` in the catalog; its stored versions stay readable by path."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.namespace}.{name}")
+
     def _point(self, name: str, path: str) -> None:
         qualified = f"{self.namespace}.{name}"
         if self.spark.catalog.tableExists(qualified):
