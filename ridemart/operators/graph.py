@@ -62,7 +62,9 @@ def connected_components(
         labels = jumped
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    final = labels.checkpoint(eager=True)
+    labels.unpersist()
+    return final.withColumnRenamed("label", "component")
 
 
 def pagerank(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import hour_of_epoch, minute_of_epoch, normalized_key, quarter_hour_slot
 from ridemart.plans.reports import ride_time
-from ridemart.sources.storage import ensure_checkpoint_dir
 
 
 def _epoch(fact: DataFrame, which: str = "start") -> Column:
@@ -216,48 +215,53 @@ def stratified_trip_sample(
 # ---------------------------------------------------------------- concurrency
 
 
-def _day(epoch: Column) -> Column:
-    return F.floor(epoch / 86400).cast("long")
-
-
 def concurrent_rides_peak(fact: DataFrame) -> DataFrame:
     """Per day, the most rides in progress at one instant.
 
-    A ride is in progress over [start, end). Starts add one and ends subtract
-    one at their second; deltas are summed per second (at most 86,400 per
-    day), each midnight gets a zero delta so a day covered only by rides
-    started earlier still has an instant, and a running sum over the day plus
-    the running total of all earlier days gives the rides in progress.
+    A ride is in progress over [start, end). Each ride emits +1 at its start
+    second, -1 at its end second, and a zero change at every midnight strictly
+    inside it, so a day covered only by rides begun earlier still has an
+    instant. Changes are summed per second (at most 86,400 rows a day); a
+    running sum within each day gives the change since midnight, and the
+    running total of whole earlier days (one row per day) gives the rides
+    already in progress at midnight.
     """
+    s, e = _epoch(fact, "start"), _epoch(fact, "end")
     rides = fact.filter(
         F.col("start_at").isNotNull() & F.col("ended_at").isNotNull() & (F.col("ended_at") > F.col("start_at"))
-    ).select(_epoch(fact, "start").alias("s"), _epoch(fact, "end").alias("e"))
-    events = rides.select(
-        F.explode(F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("d")), F.struct(F.col("e").alias("t"), F.lit(-1).alias("d")))).alias("x")
-    ).select("x.t", "x.d")
-    # At most one row per second of the span: stored once, read three times.
-    ensure_checkpoint_dir(fact.sparkSession)
-    per_second = events.groupBy("t").agg(F.sum("d").cast("long").alias("d")).checkpoint(eager=True)
-    span = per_second.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
-    midnights = span.select(
-        F.explode(F.sequence(_day(F.col("lo")), _day(F.col("hi")))).alias("day")
-    ).select((F.col("day") * 86400).alias("t"), F.lit(0).cast("long").alias("d"))
-    deltas = per_second.unionByName(midnights).groupBy("t").agg(F.sum("d").alias("d"))
-    deltas = deltas.withColumn("day", _day(F.col("t")))
-    day_totals = deltas.groupBy("day").agg(F.sum("d").alias("day_delta"))
-    before = day_totals.withColumn(
-        "carry_in",
-        F.coalesce(
-            F.sum("day_delta").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
+    ).select(s.alias("s"), e.alias("e"))
+    first_midnight = F.floor(F.col("s") / 86400) + 1
+    last_midnight = F.ceil(F.col("e") / 86400) - 1
+    midnights = F.when(
+        first_midnight <= last_midnight,
+        F.transform(
+            F.sequence(first_midnight, last_midnight),
+            lambda day: F.struct((day * 86400).alias("t"), F.lit(0).alias("d")),
+        ),
+    ).otherwise(F.array().cast("array<struct<t:bigint,d:int>>"))
+    changes = F.concat(
+        F.array(
+            F.struct(F.col("s").alias("t"), F.lit(1).alias("d")),
+            F.struct(F.col("e").alias("t"), F.lit(-1).alias("d")),
         ),
-    ).select("day", "carry_in")
-    within = deltas.withColumn(
-        "running", F.sum("d").over(Window.partitionBy("day").orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
+        midnights,
+    )
+    per_second = (
+        rides.select(F.explode(changes).alias("x"))
+        .groupBy(F.col("x.t").alias("t"))
+        .agg(F.sum("x.d").cast("long").alias("d"))
+        .withColumn("day", F.floor(F.col("t") / 86400).cast("long"))
+    )
+    since_midnight = Window.partitionBy("day").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    per_day = (
+        per_second.withColumn("running", F.sum("d").over(since_midnight))
+        .groupBy("day")
+        .agg(F.max("running").alias("peak_within"), F.sum("d").alias("day_change"))
     )
-    peaks = within.groupBy("day").agg(F.max("running").alias("peak_within"))
-    out = peaks.join(before, "day").select(
+    # One row per day of the span: the running total runs over a bounded table.
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    out = per_day.select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
-        (F.col("carry_in") + F.col("peak_within")).cast("bigint").alias("peak"),
+        (F.coalesce(F.sum("day_change").over(earlier_days), F.lit(0)) + F.col("peak_within")).cast("bigint").alias("peak"),
     )
     return out.filter(F.col("peak") > 0)
