@@ -7,6 +7,8 @@ built from the whole tables; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.plans import (
@@ -346,8 +348,9 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_trips_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the trips fact partitioned by start year and month; rows per partition."""
-    path = f"{Warehouse(spark).root}/fact_trips_by_start_month"
-    stored = pipeline.write_partitioned_by_month(_star(spark, source_dir).fact_trips(), path)
+    key = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    path = f"{Warehouse(spark).root}/fact_trips_by_start_month/{key}"
+    stored = pipeline.write_partitioned_by_month(_star(spark, source_dir).fact_trips(), path, replace_all=True)
     return pipeline.rows_per_partition(stored)
 
 
