@@ -21,6 +21,16 @@ def _cut(df: DataFrame, step: int, every: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _parts(spark: SparkSession) -> int:
+    """Partitions for a per-node table: one per core of the cluster.
+
+    Such tables are bounded by the graph, not by the data behind it, so
+    keeping one partition per core avoids scheduling many empty tasks in
+    every iteration when the session's shuffle partition count is large.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def connected_components(
     nodes: DataFrame, edges: DataFrame, max_iterations: int = 200, checkpoint_every: int = 4
 ) -> DataFrame:
@@ -51,7 +61,7 @@ def connected_components(
         jumped = stepped.join(hop, stepped["label"] == hop["_lid"], "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_llabel"), F.col("label"))).alias("label")
         )
-        jumped = _cut(jumped, step, checkpoint_every)
+        jumped = _cut(jumped.coalesce(_parts(spark)), step, checkpoint_every)
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "id")
             .filter(F.col("label") != F.col("_old"))

@@ -49,8 +49,20 @@ def fresh_state_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{state_folder(spark, job, source)}/run-{uuid.uuid4().hex[:12]}"
 
 
-def _run(writer, state_dir: str) -> None:
-    query = writer.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, state_dir: str, state_partitions: int | None = None) -> None:
+    """Process everything available, then stop.
+
+    A stateful query fixes its number of state partitions when it first
+    starts (from `spark.sql.shuffle.partitions`); `state_partitions` sets it
+    for that first start only, and the checkpoint keeps it for restarts.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     try:
         query.awaitTermination()
     finally:
@@ -88,16 +100,28 @@ def run_ingest_trips(spark: SparkSession, source: str, state_dir: str) -> DataFr
     """Land trip deliveries as text rows, each delivered row exactly once."""
     stream = stream_export(spark, source, "trips", export_schema(spark, source))
     sink = f"{state_dir}/landing"
-    _run(ingest_trips(stream).writeStream.format("parquet").option("path", sink).outputMode("append"), state_dir)
+    _run(spark, ingest_trips(stream).writeStream.format("parquet").option("path", sink).outputMode("append"), state_dir)
     return spark.read.parquet(sink)
 
 
-def run_trip_dedup(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def run_trip_dedup(
+    spark: SparkSession, source: str, state_dir: str, state_partitions: int | None = None
+) -> DataFrame:
     """Keep the first delivery of every trip id; later deliveries are discarded."""
     stream = stream_export(spark, source, "trips", export_schema(spark, source))
     sink = f"{state_dir}/trips"
     deduped = stream.dropDuplicates(["trip_id"]).select(*EXPORT_COLUMNS["trips"])
-    _run(deduped.writeStream.format("parquet").option("path", sink).outputMode("append"), state_dir)
+    _run(
+        spark,
+        deduped.writeStream.format("parquet").option("path", sink).outputMode("append"),
+        state_dir,
+        state_partitions or default_state_partitions(spark),
+    )
     return spark.read.parquet(sink)
 
 
@@ -122,7 +146,11 @@ def _departure_windows(stream: DataFrame, watermark: str | None) -> DataFrame:
 
 
 def run_station_departures(
-    spark: SparkSession, source: str, state_dir: str, watermark: str | None = None
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    watermark: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Departures per start station and 15-minute event-time window.
 
@@ -133,11 +161,18 @@ def run_station_departures(
     stream = stream_export(spark, source, "trips", export_schema(spark, source))
     log_dir = f"{state_dir}/windows"
     agg = _departure_windows(stream, watermark)
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upsert_log_writer(log_dir)), state_dir)
+    _run(
+        spark,
+        agg.writeStream.outputMode("update").foreachBatch(_upsert_log_writer(log_dir)),
+        state_dir,
+        state_partitions or default_state_partitions(spark),
+    )
     return read_upsert_log(spark, log_dir, ["start_station_id", "window_start"], StructType(agg.schema.fields))
 
 
-def run_rider_spend_totals(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+def run_rider_spend_totals(
+    spark: SparkSession, source: str, state_dir: str, state_partitions: int | None = None
+) -> DataFrame:
     """Per-rider payment count, total and latest date, upserted as payments arrive."""
     stream = stream_export(spark, source, "payments", export_schema(spark, source))
     log_dir = f"{state_dir}/totals"
@@ -156,5 +191,10 @@ def run_rider_spend_totals(spark: SparkSession, source: str, state_dir: str) ->
             F.max("date").alias("last_date"),
         )
     )
-    _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_log_writer(log_dir)), state_dir)
+    _run(
+        spark,
+        totals.writeStream.outputMode("update").foreachBatch(_upsert_log_writer(log_dir)),
+        state_dir,
+        state_partitions or default_state_partitions(spark),
+    )
     return read_upsert_log(spark, log_dir, ["rider_id"], StructType(totals.schema.fields))
