@@ -2,10 +2,11 @@
 
 Points are placed on the unit sphere and bucketed into cubic cells of side h.
 Each unresolved point is compared only with points in its own and the 26
-neighbouring cells. Any point outside that block is more than h away in
+neighbouring cells; points at exactly the same position are settled first by
+grouping, so a crowded position never produces pairs. Any point outside that block is more than h away in
 straight-line (chord) distance, so a neighbour found within h is exact. Points
 whose best candidate is farther than h, or who have none, move on to cells of
-twice the side; once h reaches the sphere's diameter every point is a
+a larger side; once h reaches the sphere's diameter every point is a
 candidate. Great-circle distance grows with chord distance, so the nearest by
 chord is the nearest by haversine.
 """
@@ -23,14 +24,41 @@ from ridemart.sources.storage import ensure_checkpoint_dir
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
-def nearest_neighbours(points: DataFrame, start_km: float = 0.5) -> DataFrame:
+def _shared_positions(points: DataFrame) -> DataFrame:
+    """(id, nearest_id, 0.0) for points sharing their exact position with others.
+
+    The nearest is the smallest other id at that position: the position's
+    smallest id for every other point, and the second smallest for the
+    smallest itself. Two grouped minimums, so a position held by a huge
+    number of points is never paired up.
+    """
+    pos = ["lat", "lon"]
+    first = points.groupBy(*pos).agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    shared = points.join(first.filter(F.col("_n") > 1), pos)
+    second = (
+        shared.filter(F.col("id") != F.col("_first"))
+        .groupBy(*pos)
+        .agg(F.min("id").alias("_second"))
+    )
+    out = shared.join(second, pos)
+    nearest = F.when(F.col("id") == F.col("_first"), F.col("_second")).otherwise(F.col("_first"))
+    return out.select("id", nearest.alias("nearest_id"), F.lit(0.0).alias("distance_km"))
+
+
+def nearest_neighbours(points: DataFrame, start_km: float = 0.25, growth: float = 4.0) -> DataFrame:
     """(id, nearest_id, distance_km) for every point with at least one other point.
 
     `points` has `id`, `lat`, `lon` in degrees, none NULL. Ties in distance go
-    to the smaller id by code point.
+    to the smaller id by code point. Points sharing a position are answered
+    by `_shared_positions`; the cell search runs over one representative
+    (the smallest id) per distinct position, starting from small cells so
+    that points in dense areas are resolved among few candidates; cells grow
+    by `growth` per level until every remaining point is resolved.
     """
+    shared = _shared_positions(points)
+    alone = points.groupBy("lat", "lon").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("_n"))
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
-    pts = points.select("id", "lat", "lon", x.alias("x"), y.alias("y"), z.alias("z"))
+    pts = alone.select("id", "lat", "lon", "_n", x.alias("x"), y.alias("y"), z.alias("z"))
     ensure_checkpoint_dir(pts.sparkSession)
     pts = pts.checkpoint(eager=True)
     side = start_km / EARTH_RADIUS_KM
@@ -70,15 +98,16 @@ def nearest_neighbours(points: DataFrame, start_km: float = 0.5) -> DataFrame:
         final = side >= 2.0
         resolved = best if final else best.filter(F.col("b.c") <= F.lit(side))
         resolved = resolved.select("id", F.col("b.n").alias("nearest_id"), F.col("b.d").alias("distance_km"))
-        resolved = resolved.checkpoint(eager=True)
         found.append(resolved)
         if final:
             break
-        pending = pending.join(resolved.select("id"), "id", "left_anti")
-        if pending.limit(1).count() == 0:
+        pending = pending.join(resolved.select("id"), "id", "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
             break
-        side *= 2.0
+        side *= growth
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out
+    # Representatives of shared positions already have a partner at distance 0.
+    singles = pts.filter(F.col("_n") == 1).select("id")
+    return out.join(singles, "id", "left_semi").unionByName(shared)
