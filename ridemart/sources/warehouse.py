@@ -104,12 +104,20 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.namespace}.{name}")
 
     def _point(self, name: str, path: str) -> None:
+        """Point the catalog table at `path`; re-create it if the columns changed.
+
+        Dropping a table stored at an explicit location leaves its files, so
+        re-creating only replaces the catalog entry.
+        """
         qualified = f"{self.namespace}.{name}"
         if self.spark.catalog.tableExists(qualified):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            self.spark.sql(f"CREATE TABLE {qualified} USING {self.fmt} LOCATION '{path}'")
+            new_schema = self.spark.read.format(self.fmt).load(path).schema
+            if self.spark.table(qualified).schema == new_schema:
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                self.spark.sql(f"REFRESH TABLE {qualified}")
+                return
+            self.spark.sql(f"DROP TABLE {qualified}")
+        self.spark.sql(f"CREATE TABLE {qualified} USING {self.fmt} LOCATION '{path}'")
 
     # ---------------------------------------------------------------- reads
 

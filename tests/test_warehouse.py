@@ -151,3 +151,11 @@ def test_quarantine_split_is_complete(spark, tmp_path):
     assert reasons <= {"missing_rider", "unknown_rider", "bad_start_at", "bad_ended_at", "negative_duration", "unknown_station"}
     tagged = quality.quarantine_reason(e.trips(), e.riders(), e.stations())
     assert as_bag(tagged.filter("reason is not null").collect()) == as_bag(bad.collect())
+
+
+def test_replacing_with_new_columns_updates_the_table(spark, tmp_path):
+    wh = fresh_warehouse(spark, tmp_path)
+    wh.replace(spark.range(3).withColumn("a", F.lit(1)), "t")
+    wh.replace(spark.range(2).withColumn("b", F.lit("x")), "t")
+    got = wh.table("t")
+    assert got.columns == ["id", "b"] and got.count() == 2
