@@ -125,8 +125,9 @@ def trip_chains(fact: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     """Per rider, trips and links: a trip starting where and soon after the previous ended.
 
     Exact copies are removed first. Trips are ordered by start, trip id and
-    end (NULL ends last); the ordering is split by start day so that a rider
-    with a huge number of trips is still processed by many tasks.
+    end (NULL ends last); the ordering is split by start day and ten-minute
+    block of the start, so that a rider with a huge number of trips is still
+    processed by many tasks.
     """
     t = fact.filter(F.col("start_at").isNotNull()).distinct()
     t = t.select(
@@ -139,6 +140,7 @@ def trip_chains(fact: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
         "end_station_id",
         F.unix_seconds("start_at").alias("start_s"),
         F.unix_seconds("ended_at").alias("end_s"),
+        F.floor(F.unix_seconds("start_at") / 600).alias("_block"),
     )
 
     def is_link(prev, cur):
@@ -155,7 +157,7 @@ def trip_chains(fact: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     pairs = chunked_consecutive_pairs(
         t,
         key="rider_id",
-        chunk="start_at_date",
+        chunk=["start_at_date", "_block"],
         order=[F.col("start_at"), F.col("trip_id"), F.col("ended_at").isNull(), F.col("ended_at")],
         carry=["start_station_id", "end_station_id", "start_s", "end_s"],
         is_link=is_link,

@@ -127,13 +127,17 @@ def top_spenders_per_month(payments: DataFrame, in_calendar, top: int = 10) -> D
 def running_spend_per_rider(payments: DataFrame) -> DataFrame:
     """Each dated payment with its position and the rider's spend so far.
 
-    Ordered by date then payment id; the running sum is chunked by day so a
-    rider with a huge number of payments is still spread over many tasks.
+    Ordered by date then payment id; the running sum is chunked by day and,
+    within a day, by blocks of 1,024 payment ids, so a rider (or a rider-day)
+    with a huge number of payments is still spread over many tasks.
     """
+    dated = payments.filter(F.col("date").isNotNull()).withColumn(
+        "_block", F.floor(F.col("payment_id") / 1024)
+    )
     out = chunked_running_total(
-        payments.filter(F.col("date").isNotNull()),
+        dated,
         key="rider_id",
-        chunk="date",
+        chunk=["date", "_block"],
         order=["payment_id"],
         value="amount",
         total_name="running_spend",
