@@ -297,6 +297,10 @@ def station_daily_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_analytics.station_daily_flow(_star(spark, source_dir).fact_trips())
 
 
+def station_cumulative_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_analytics.station_cumulative_net_flow(_star(spark, source_dir).fact_trips())
+
+
 def station_hour_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_analytics.station_hour_of_week(_star(spark, source_dir).trips_enriched())
 

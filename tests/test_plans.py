@@ -24,7 +24,7 @@ PLAN_ONLY = [
     "member_spend_by_signup_age", "spend_by_avg_rides_per_month", "spend_by_minutes_per_month",
     "payments_without_rides", "top_spenders_per_month", "running_spend_per_rider", "spend_month_over_month",
     "station_daily_flow", "station_hour_of_week", "station_peak_hour", "top_station_pairs",
-    "station_pair_imbalance", "ride_distance_by_type",
+    "station_pair_imbalance", "ride_distance_by_type", "station_cumulative_net_flow",
 ]
 
 
