@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.plans import (
     learning,
-    model,
     pipeline,
     quality,
     reports,
