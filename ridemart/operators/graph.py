@@ -1,6 +1,6 @@
 """Iterative graph algorithms on edge DataFrames.
 
-Each iteration is a join and a grouped aggregate; the driver only loops and
+Each iteration is a join and a grouped aggregate; the Spark driver only loops and
 reads back one scalar now and then to test convergence. Lineage is cut with
 reliable checkpoints in the session's checkpoint folder, so a lost executor
 recomputes at most a few iterations.

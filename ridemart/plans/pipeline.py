@@ -162,23 +162,22 @@ def rebuild(
 # ------------------------------------------------------- maintained facts
 
 
-def write_partitioned_by_month(fact: DataFrame, path: str, replace_all: bool = False) -> DataFrame:
+def write_partitioned_by_month(fact: DataFrame, path: str, new_folder: bool = False) -> DataFrame:
     """Write the trips fact under `path` partitioned by start year and month.
 
-    By default only the partitions present in `fact` are replaced and all
-    others kept, so rewriting one month touches only that month's folder;
-    `replace_all=True` replaces the whole folder (a full rebuild). Rows are
+    With `new_folder=True` the folder must not exist yet (a full build). By
+    default only the partitions present in `fact` are replaced and all others
+    kept, so rewriting one month touches only that month's folder. Rows are
     grouped by partition before the write so each task writes few files.
     """
     keyed = fact.withColumns(
         {"start_year": F.year("start_at_date"), "start_month": F.month("start_at_date")}
     ).repartition("start_year", "start_month")
-    (
-        keyed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy("start_year", "start_month")
-        .parquet(path)
-    )
+    writer = keyed.write.partitionBy("start_year", "start_month")
+    if new_folder:
+        writer.mode("errorifexists").parquet(path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return fact.sparkSession.read.parquet(path)
 
 

@@ -8,6 +8,7 @@ built from the whole tables; nothing is collected.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -352,8 +353,8 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_trips_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the trips fact partitioned by start year and month; rows per partition."""
     key = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-    path = f"{Warehouse(spark).root}/fact_trips_by_start_month/{key}"
-    stored = pipeline.write_partitioned_by_month(_star(spark, source_dir).fact_trips(), path, replace_all=True)
+    path = f"{Warehouse(spark).root}/fact_trips_by_start_month/{key}/v={uuid.uuid4().hex[:12]}"
+    stored = pipeline.write_partitioned_by_month(_star(spark, source_dir).fact_trips(), path, new_folder=True)
     return pipeline.rows_per_partition(stored)
 
 

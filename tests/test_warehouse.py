@@ -115,7 +115,7 @@ def test_partitioned_fact_and_month_rewrite(spark, tmp_path):
     star = Star.from_dir(spark, data_dir(SOURCE))
     fact = star.fact_trips()
     path = str(tmp_path / "by_month")
-    stored = pipeline.write_partitioned_by_month(fact, path)
+    stored = pipeline.write_partitioned_by_month(fact, path, new_folder=True)
     assert as_bag(stored.select(*model.FACT_TRIPS_COLUMNS).collect()) == as_bag(fact.collect())
     counts = {(r[0], r[1]): r[2] for r in pipeline.rows_per_partition(stored).collect()}
     some = next(k for k in counts if k[0] is not None)
