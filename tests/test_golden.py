@@ -139,3 +139,16 @@ def test_landing_keeps_text(star):
     stations = {r["station_id"]: (r["latitude"], r["longitude"]) for r in star.landing("stations").collect()}
     assert stations["S3"] == (None, None)
     assert stations["007"] == (41.75, -87.5)
+
+
+def test_rebuild_from_csv_exports(spark, star, tmp_path):
+    from ridemart.plans import pipeline
+    from ridemart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), namespace="golden_csv")
+    counts = {r[0]: r[1] for r in pipeline.rebuild(spark, star.exports.source_dir, wh, fmt="csv").collect()}
+    assert counts["bronze_trips"] == 8 and counts["fact_trips"] == 7
+    assert counts["bronze_payments"] == 9 and counts["fact_payments"] == 8
+    assert counts["gold_payments_per_rides_minutes"] == 3 and counts["dim_date"] == 5844
+    stored = sorted((tuple(r) for r in wh.table("gold_trips_time_per_age").collect()), key=repr)
+    assert stored == sorted([(None, -60.0, -60), (21, 1800.0, 1800), (30, 600.0, 600), (31, 750.0, 1500), (34, 600.0, 600)], key=repr)
