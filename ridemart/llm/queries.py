@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemart.llm.jaccard_join import similar_documents
 from ridemart.llm.repeated_phrases import remove_repeated_phrases
 from ridemart.llm.suffix_dedup import remove_repeated_strings
 
@@ -27,3 +28,8 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes kept of each document once strings of 200 bytes found elsewhere are gone."""
     out = remove_repeated_strings(_table(spark, folder, "documents"), length=200)
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of each document: five-word shingles, Jaccard similarity 0.8."""
+    return similar_documents(_table(spark, folder, "documents"), words=5, percent=80)

@@ -58,11 +58,19 @@ def window_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: int)
     first = np.flatnonzero(starts)
     text = np.searchsorted(bounds, first, side="right") - 1
     last = np.minimum(np.append(first[1:], len(symbols)) - 1, bounds[text + 1] - window)
+    anchor, content = hashes[anchors[first]], rolling.of(first, last + window)
+
+    # Of equal runs in a row, as in "and and and", the first stays and the rest become one.
+    again = np.zeros(len(first), dtype=bool)
+    again[1:] = (text[1:] == text[:-1]) & (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
+    kept = np.flatnonzero(~(again & np.concatenate((again[:1], again[:-1]))))
+    last = last[np.append(kept[1:], len(first)) - 1]
+    text, first, place = text[kept], first[kept], anchors[first[kept]]
     return (
         text,
-        hashes[anchors[first]].view(np.int64),
-        rolling.of(first, last + window).view(np.int64),
-        *((at - bounds[text]).astype(np.int32) for at in (first, last, anchors[first])),
+        anchor[kept].view(np.int64),
+        content[kept].view(np.int64),
+        *((at - bounds[text]).astype(np.int32) for at in (first, last, place)),
     )
 
 

@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.llm.recurrence import key_batches, recurring_stretches, word_symbols
-from ridemart.llm.spans import by_document, rewrite_documents
-from ridemart.sources.storage import ensure_checkpoint_dir
+from ridemart.llm.spans import rewrite_documents, with_spans
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 7
 SHARD_STRETCHES = 2000
 
 
@@ -73,6 +72,8 @@ def _located(origins: DataFrame, docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             out = []
             for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans")), strict=True):
+                if not spans.is_valid:
+                    continue
                 words = text.as_py().encode().split()
                 for s in spans.as_py():
                     phrase = b" ".join(words[s["first"] : s["last"] + window])
@@ -89,7 +90,7 @@ def _located(origins: DataFrame, docs: DataFrame, window: int) -> DataFrame:
                 columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "last"])
 
-    texts = docs.select("doc_id", "text").join(by_document(origins, "anchor", "first", "last"), "doc_id")
+    texts = with_spans(docs, origins, "anchor", "first", "last")
     return (
         texts.mapInArrow(cut, "anchor long, doc_id long, first long, words binary")
         .repartition("anchor")
@@ -100,8 +101,7 @@ def _located(origins: DataFrame, docs: DataFrame, window: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """(doc_id, first, last): runs of windows whose words also start earlier in `docs`."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    found = recurring_stretches(docs, word_symbols, window, min(ANCHOR_WORDS, window)).checkpoint()
+    found = recurring_stretches(docs, word_symbols, window, min(ANCHOR_WORDS, window))
     place = F.struct("doc_id", "first", "last")
     contents = found.groupBy("anchor", "content").agg(F.min(place).alias("origin"), F.first("varied").alias("varied"))
     copies = found.join(contents.drop("varied"), ["anchor", "content"]).filter(place != F.col("origin"))

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def by_document(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per document with its rows as a list; the length of its text bounds the list."""
-    return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("spans"))
+def with_spans(docs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """Every document with its `rows` as a list, null without any; the length of its text bounds the list.
+
+    All documents stay, so that Spark shuffles the texts once for all such joins of a query.
+    """
+    spans = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("spans"))
+    return docs.select("doc_id", "text").join(spans, "doc_id", "left")
 
 
 def union_of(first: np.ndarray, last: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,5 +64,4 @@ def rewrite_documents(
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *fields])
 
-    joined = docs.select("doc_id", "text").join(by_document(spans, "first", "last"), "doc_id", "left")
-    return joined.mapInArrow(run, f"doc_id long, {schema}")
+    return with_spans(docs, spans, "first", "last").mapInArrow(run, f"doc_id long, {schema}")

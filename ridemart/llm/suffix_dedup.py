@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from ridemart.llm.recurrence import byte_symbols, key_batches, recurring_stretches
 from ridemart.llm.rolling import blocks
-from ridemart.llm.spans import by_document, rewrite_documents
-from ridemart.sources.storage import ensure_checkpoint_dir
+from ridemart.llm.spans import rewrite_documents, with_spans
 
 LEAD_BYTES = 50
 BUCKET_SUFFIXES = 5000
@@ -81,6 +80,8 @@ def _compared(sources: DataFrame, docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans")), strict=True):
+                if not spans.is_valid:
+                    continue
                 raw = text.as_py().encode()
                 for s in spans.as_py():
                     lead = raw[s["place"] : s["place"] + LEAD_BYTES]
@@ -109,7 +110,7 @@ def _compared(sources: DataFrame, docs: DataFrame, length: int) -> DataFrame:
                 runs = doc_id[row[a]], (first[row[a]] + start[a]).astype(np.int32), (first[row[a]] + start[b]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in runs], ["doc_id", "first", "last"])
 
-    texts = docs.select("doc_id", "text").join(by_document(sources, "place", "first", "last"), "doc_id")
+    texts = with_spans(docs, sources, "place", "first", "last")
     return (
         texts.mapInArrow(cut, "lead binary, place int, doc_id long, first int, context binary")
         .repartitionByRange("lead")
@@ -126,8 +127,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def recurring_windows(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, first, last): runs of starts of `length`-byte strings that start elsewhere in `docs` too."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    found = recurring_stretches(docs, byte_symbols, length, min(LEAD_BYTES, length)).checkpoint()
+    found = recurring_stretches(docs, byte_symbols, length, min(LEAD_BYTES, length))
     contents = found.groupBy("anchor", "content").agg(
         F.count("*").alias("n"),
         F.min(F.struct("doc_id", "first", "last", "place")).alias("one"),
