@@ -33,16 +33,12 @@ SMALL_SET = 20
 REGION_DOCUMENTS = 4000
 
 
-def lower_ascii(data: np.ndarray) -> np.ndarray:
-    return data + np.uint8(32) * ((data >= 65) & (data <= 90))
-
-
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct shingles in ascending order, and where each text's set begins.
 
     A text of fewer words has one shingle, all of it; one without words has none.
     """
-    block = Block(block.row, lower_ascii(block.data), block.bounds)
+    block = block.lower()
     found = block.words()
     rolling = Rolling(found.symbols(block))
     sizes = np.diff(found.bounds)

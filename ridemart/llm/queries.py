@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemart.llm.embedding_links import link_embeddings
+from ridemart.llm.grading import fit_grades, grade_documents
+from ridemart.llm.imatch import compare_with_edits
 from ridemart.llm.jaccard_join import similar_documents
+from ridemart.llm.language_id import fit_languages, identify_languages
+from ridemart.llm.licenses import license_notices
+from ridemart.llm.mixing import mix_sources
+from ridemart.llm.packing import pack_documents
 from ridemart.llm.repeated_phrases import remove_repeated_phrases
 from ridemart.llm.suffix_dedup import remove_repeated_strings
 
@@ -33,3 +40,46 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document: five-word shingles, Jaccard similarity 0.8."""
     return similar_documents(_table(spark, folder, "documents"), words=5, percent=80)
+
+
+def imatch_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """I-Match fingerprints of each document and of a copy whose second half was replaced."""
+    return compare_with_edits(_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading of every document once small sources are repeated up to four times."""
+    out = mix_sources(_table(spark, folder, "documents"), most_repeats=4.0)
+    return out.select("doc_id", "source", "tokens", "pass", "place")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document's tokens in training sequences of 1024."""
+    return pack_documents(_table(spark, folder, "documents"), capacity=1024)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return license_notices(_table(spark, folder, "documents"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of those with a known one."""
+    docs = _table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    )
+    model = fit_languages(docs.filter("NOT held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of at least 0.98."""
+    return link_embeddings(_table(spark, folder, "embeddings"), limit=0.98)
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of each document: 0 for toxic, 1 for poor, 2 for good text, learned from the labels."""
+    docs = _table(spark, folder, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    labels = _table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+    return grade_documents(docs, fit_grades(docs.select("doc_id", "text").join(labels, "doc_id")))

@@ -15,12 +15,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemart.llm.rolling import Block, Rolling, blocks
+from ridemart.llm.rolling import Block, Rolling, blocks, mix
 
-STRETCHES = "anchor long, content long, doc_id long, first int, last int, place int"
+STRETCHES = "anchor long, content long, doc_id long, first int, last int, place int, copies int"
 
 
 def window_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -83,6 +83,21 @@ def byte_symbols(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return block.byte_symbols(), block.bounds
 
 
+def _combined(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Stretches with the number of equal ones in the batch; all but the first of those get 0 and a random anchor."""
+    anchor, content, doc_id, first, last, place = columns
+    order = np.lexsort((first, doc_id, content, anchor))
+    anchor, content = anchor[order].copy(), content[order]
+    opens = np.ones(len(order), dtype=bool)
+    opens[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
+    at = np.flatnonzero(opens)
+    copies = np.zeros(len(order), dtype=np.int32)
+    copies[at] = np.diff(np.append(at, len(order)))
+    later = np.flatnonzero(~opens)
+    anchor[later] = mix((doc_id[order[later]] ^ (first[order[later]].astype(np.int64) << 40)).view(np.uint64)).view(np.int64)
+    return [anchor, content, *(c[order] for c in (doc_id, first, last, place)), copies]
+
+
 def recurring_stretches(
     docs: DataFrame,
     symbols: Callable[[Block], tuple[np.ndarray, np.ndarray]],
@@ -91,31 +106,42 @@ def recurring_stretches(
 ) -> DataFrame:
     """Stretches of `docs` (doc_id, text) whose anchor occurs at least twice.
 
-    Columns: anchor, content (hashes), doc_id, first, last (window starts
-    within the text), place (of the anchor) and varied: whether the anchor occurs within different
-    contents. Counting combines on the map side and the join may split a hot
-    anchor, since one of its sides has one row for each anchor.
-    """
+    Columns: anchor (hash), doc_id, first, last (window starts within the text),
+    place (of the anchor), earlier: whether an equal stretch comes before,
+    copied: whether there is an equal stretch at all, and varied: whether the
+    anchor also occurs within other stretches, for the first of equal ones.
 
-    names = ["anchor", "content", "doc_id", "first", "last", "place"]
+    Equal stretches are combined in each batch before the shuffle, so a passage
+    that many documents share sends a row for each batch and not for each copy.
+    """
+    names = ["anchor", "content", "doc_id", "first", "last", "place", "copies"]
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            found = []
             for block in blocks(batch.column("text")):
                 text, anchor, content, *places = window_runs(*symbols(block), window, gram)
-                if len(text):
-                    columns = [anchor, content, ids[block.row + text], *places]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    found = docs.select("doc_id", "text").mapInArrow(stretches, STRETCHES)
-    anchors = (
-        found.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        .filter("n > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("varied"))
+                found.append([anchor, content, ids[block.row + text], *places])
+            if found and sum(len(x[0]) for x in found):
+                columns = _combined([np.concatenate(c) for c in zip(*found, strict=True)])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    anchor, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
+    return (
+        docs.select("doc_id", "text")
+        .mapInArrow(stretches, STRETCHES)
+        .repartition("anchor")
+        .withColumn("rank", F.row_number().over(equal.orderBy("doc_id", "first")))
+        .withColumn("equal", F.sum("copies").over(equal))
+        .withColumn("low", F.min("content").over(anchor))
+        .withColumn("high", F.max("content").over(anchor))
+        .withColumn("earlier", F.expr("copies = 0 OR rank > 1"))
+        .withColumn("copied", F.expr("copies = 0 OR equal > 1"))
+        .withColumn("varied", F.expr("copies > 0 AND rank = 1 AND low <> high"))
+        .filter("copied OR varied")
+        .select("anchor", "doc_id", "first", "last", "place", "earlier", "copied", "varied")
     )
-    return found.join(anchors, "anchor")
 
 
 def key_batches(batches: Iterator[pa.RecordBatch], key: str, size: int) -> Iterator[pa.Table]:

@@ -18,13 +18,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridemart.llm.recurrence import key_batches, recurring_stretches, word_symbols
-from ridemart.llm.spans import rewrite_documents, with_spans
+from ridemart.llm.spans import in_batches, marked_documents, rewrite_documents, starts_of, union_of, with_spans
 
 ANCHOR_WORDS = 7
 SHARD_STRETCHES = 2000
+RUN = {"doc_id": pa.int64(), "first": pa.int32(), "last": pa.int32()}
+STRETCH = {"anchor": pa.int64(), **RUN, "words": pa.binary()}
 
 
 def later_occurrences(stretches: list[tuple[int, int, bytes]], window: int) -> Iterator[tuple[int, int, int]]:
@@ -65,50 +66,39 @@ def later_occurrences(stretches: list[tuple[int, int, bytes]], window: int) -> I
             yield doc_id, *run
 
 
-def _located(origins: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """Windows of the stretches `origins` that start earlier in another of them."""
+def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+    """(doc_id, first, last): runs of windows whose words also start earlier in `docs`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans")), strict=True):
-                if not spans.is_valid:
-                    continue
-                words = text.as_py().encode().split()
-                for s in spans.as_py():
-                    phrase = b" ".join(words[s["first"] : s["last"] + window])
-                    out.append((s["anchor"], doc_id.as_py(), s["first"], phrase))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*out, strict=True)], ["anchor", "doc_id", "first", "words"]
-                )
+        for doc_id, text, marked in marked_documents(batches):
+            words = text.split()
+            settled = marked.filter(marked.field("earlier"))
+            for first, end in zip(*union_of(*starts_of(settled), 1), strict=True):
+                yield doc_id, doc_id, first, end - 1, None
+            for s in marked.filter(marked.field("varied")).to_pylist():
+                yield s["anchor"], doc_id, s["first"], s["last"], b" ".join(words[s["first"] : s["last"] + window])
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in key_batches(batches, "anchor", SHARD_STRETCHES):
-            rows = zip(*(shard.column(c).to_pylist() for c in ("doc_id", "first", "words")), strict=True)
-            if found := list(later_occurrences(list(rows), window)):
-                columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "last"])
+            rows = zip(*(shard.column(c).to_pylist() for c in ("doc_id", "first", "last", "words")), strict=True)
+            open_ = []
+            for doc_id, first, last, words in rows:
+                if words is None:
+                    yield doc_id, first, last
+                else:
+                    open_.append((doc_id, first, words))
+            yield from later_occurrences(open_, window)
 
-    texts = with_spans(docs, origins, "anchor", "first", "last")
+    found = recurring_stretches(docs, word_symbols, window, min(ANCHOR_WORDS, window))
     return (
-        texts.mapInArrow(cut, "anchor long, doc_id long, first long, words binary")
+        with_spans(docs, found, "anchor", "first", "last", "earlier", "varied")
+        .mapInArrow(in_batches(cut, STRETCH), "anchor long, doc_id long, first int, last int, words binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(locate, "doc_id long, first int, last int")
+        .mapInArrow(in_batches(locate, RUN), "doc_id long, first int, last int")
     )
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, first, last): runs of windows whose words also start earlier in `docs`."""
-    found = recurring_stretches(docs, word_symbols, window, min(ANCHOR_WORDS, window))
-    place = F.struct("doc_id", "first", "last")
-    contents = found.groupBy("anchor", "content").agg(F.min(place).alias("origin"), F.first("varied").alias("varied"))
-    copies = found.join(contents.drop("varied"), ["anchor", "content"]).filter(place != F.col("origin"))
-    origins = contents.filter("varied").select("anchor", "origin.*")
-    return copies.select("doc_id", "first", "last").union(_located(origins, docs, window))
-
-
 def remove_repeated_phrases(docs: DataFrame, window: int = 20) -> DataFrame:
     """Drop every word covered by a window of `window` words that occurred before.
 

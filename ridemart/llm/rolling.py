@@ -71,12 +71,23 @@ class Block:
     def byte_symbols(self) -> np.ndarray:
         return _SYMBOLS[self.data]
 
-    def words(self) -> Words:
-        """The words of each text: runs of anything but blanks, tabs and line ends."""
+    def lower(self) -> Block:
+        """The same texts with A-Z in lower case."""
+        capital = (self.data >= 65) & (self.data <= 90)
+        return Block(self.row, self.data + np.uint8(32) * capital, self.bounds)
+
+    def words(self, plain: bool = False) -> Words:
+        """The words of each text: runs of anything but blanks, tabs and line ends.
+
+        `plain` words are runs of ASCII letters and digits and of all other characters above ASCII.
+        """
         data, bounds = self.data, self.bounds
-        inside = np.ones(len(data) + 1, dtype=bool)
-        inside[:-1] = (data != 32) & ((data < 9) | (data > 13))
-        inside[-1] = False
+        inside = np.zeros(len(data) + 1, dtype=bool)
+        if plain:
+            letter = data | np.uint8(32)
+            inside[:-1] = (data >= 128) | ((letter >= 97) & (letter <= 122)) | ((data >= 48) & (data <= 57))
+        else:
+            inside[:-1] = (data != 32) & ((data < 9) | (data > 13))
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[bounds] = True
         before = np.concatenate(([False], inside[:-1]))

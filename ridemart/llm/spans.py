@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ def with_spans(docs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
 
 def union_of(first: np.ndarray, last: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Maximal ranges [start, end) covered by the windows that start in first..last."""
+    if not len(first):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     order = np.argsort(first, kind="stable")
     start, end = first[order].astype(np.int64), last[order].astype(np.int64) + window
     reach = np.maximum.accumulate(end)
@@ -30,6 +33,32 @@ def union_of(first: np.ndarray, last: np.ndarray, window: int) -> tuple[np.ndarr
     return start[at], reach[np.append(at[1:], len(start)) - 1]
 
 
+def starts_of(spans: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(spans.field(c).to_numpy(zero_copy_only=False) for c in ("first", "last"))
+
+
+def marked_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, pa.StructArray]]:
+    """Id, text and spans of the documents that have any."""
+    for batch in batches:
+        spans = batch.column("spans")
+        for i in np.flatnonzero(spans.is_valid()):
+            yield batch.column("doc_id")[i].as_py(), batch.column("text")[i].as_py().encode(), spans[i].values
+
+
+def in_batches(
+    rows_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], kinds: dict[str, pa.DataType], size: int = 5000
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn a generator of rows into one of Arrow batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = rows_of(batches)
+        while part := list(islice(rows, size)):
+            columns = [pa.array(c, t) for c, t in zip(zip(*part, strict=True), kinds.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, list(kinds))
+
+    return run
+
+
 def rewrite_documents(
     docs: DataFrame,
     spans: DataFrame,

@@ -15,15 +15,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridemart.llm.recurrence import byte_symbols, key_batches, recurring_stretches
 from ridemart.llm.rolling import blocks
-from ridemart.llm.spans import rewrite_documents, with_spans
+from ridemart.llm.spans import in_batches, marked_documents, rewrite_documents, starts_of, union_of, with_spans
 
 LEAD_BYTES = 50
 BUCKET_SUFFIXES = 5000
+SUFFIX = {
+    "lead": pa.binary(),
+    "place": pa.int32(),
+    "doc_id": pa.int64(),
+    "first": pa.int32(),
+    "last": pa.int32(),
+    "context": pa.binary(),
+}
 
 
 def _tokens(data: np.ndarray) -> np.ndarray:
@@ -73,71 +81,53 @@ def recurring_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray,
     return found
 
 
-def _compared(sources: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """Windows of the stretches `sources` that another of them holds too."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans")), strict=True):
-                if not spans.is_valid:
-                    continue
-                raw = text.as_py().encode()
-                for s in spans.as_py():
-                    lead = raw[s["place"] : s["place"] + LEAD_BYTES]
-                    context = raw[s["first"] : s["last"] + length]
-                    rows.append((lead, s["place"], doc_id.as_py(), s["first"], context))
-                if len(rows) >= BUCKET_SUFFIXES:
-                    yield _batch(rows)
-                    rows = []
-            if rows:
-                yield _batch(rows)
+def recurring_windows(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, first, last): runs of starts of `length`-byte strings that start elsewhere in `docs` too."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc_id, text, marked in marked_documents(batches):
+            settled = marked.filter(marked.field("copied"))
+            for first, end in zip(*union_of(*starts_of(settled), 1), strict=True):
+                yield b"%d" % doc_id, None, doc_id, first, end - 1, None
+            for s in marked.filter(marked.field("varied")).to_pylist():
+                lead = text[s["place"] : s["place"] + LEAD_BYTES]
+                yield lead, s["place"], doc_id, s["first"], s["last"], text[s["first"] : s["last"] + length]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in key_batches(batches, "lead", BUCKET_SUFFIXES):
-            lead, context = (bucket.column(c).chunk(0) for c in ("lead", "context"))
+            settled = pc.is_null(bucket.column("context"))
+            yield from bucket.filter(settled).select(["doc_id", "first", "last"]).to_batches()
+            bucket = bucket.filter(pc.invert(settled)).combine_chunks()
+            if not len(bucket):
+                continue
+            [text] = blocks(bucket.column("context"), size=1 << 62)
+            lead = pc.dictionary_encode(bucket.column("lead")).combine_chunks().indices.to_numpy().astype(np.int64)
             place, doc_id, first = (bucket.column(c).to_numpy() for c in ("place", "doc_id", "first"))
-            [text] = blocks(context, size=1 << 62)
             windows = np.diff(text.bounds) - length + 1
             row = np.repeat(np.arange(len(windows)), windows)
             start = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             ahead = place[row] - first[row] - start
-            group = lead.dictionary_encode().indices.to_numpy().astype(np.int64)[row] * length + ahead
-            hits = np.flatnonzero(recurring_suffixes(text.data, text.bounds[row] + start, group, length))
-            if len(hits):
-                opens = _opens(hits - np.arange(len(hits)) + row[hits] * len(row))
-                a, b = hits[opens], hits[np.append(opens[1:], len(hits)) - 1]
-                runs = doc_id[row[a]], (first[row[a]] + start[a]).astype(np.int32), (first[row[a]] + start[b]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in runs], ["doc_id", "first", "last"])
-
-    texts = with_spans(docs, sources, "place", "first", "last")
+            found = recurring_suffixes(text.data, text.bounds[row] + start, lead[row] * length + ahead, length)
+            hits = np.flatnonzero(found)
+            if not len(hits):
+                continue
+            opens = _opens(hits - np.arange(len(hits)) + row[hits] * len(row))
+            a, b = hits[opens], hits[np.append(opens[1:], len(hits)) - 1]
+            runs = doc_id[row[a]], (first[row[a]] + start[a]).astype(np.int32), (first[row[a]] + start[b]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in runs], ["doc_id", "first", "last"])
+
+    found = recurring_stretches(docs, byte_symbols, length, min(LEAD_BYTES, length))
     return (
-        texts.mapInArrow(cut, "lead binary, place int, doc_id long, first int, context binary")
+        with_spans(docs, found, "place", "first", "last", "copied", "varied")
+        .mapInArrow(
+            in_batches(cut, SUFFIX), "lead binary, place int, doc_id long, first int, last int, context binary"
+        )
         .repartitionByRange("lead")
         .sortWithinPartitions("lead")
         .mapInArrow(compare, "doc_id long, first int, last int")
     )
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
-    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
-    return pa.RecordBatch.from_arrays(columns, ["lead", "place", "doc_id", "first", "context"])
-
-
-def recurring_windows(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, first, last): runs of starts of `length`-byte strings that start elsewhere in `docs` too."""
-    found = recurring_stretches(docs, byte_symbols, length, min(LEAD_BYTES, length))
-    contents = found.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"),
-        F.min(F.struct("doc_id", "first", "last", "place")).alias("one"),
-        F.first("varied").alias("varied"),
-    )
-    copies = found.join(contents.filter("n > 1"), ["anchor", "content"], "left_semi")
-    sources = contents.filter("varied").select("one.*")
-    return copies.select("doc_id", "first", "last").union(_compared(sources, docs, length))
-
-
 def remove_repeated_strings(docs: DataFrame, length: int = 200, as_text: bool = False) -> DataFrame:
     """Drop every byte covered by a string of `length` bytes that starts anywhere else too.
 
