@@ -64,10 +64,11 @@ def with_next(docs: DataFrame, block: int = 1000) -> DataFrame:
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     width = max(1, (high - low + 1) * block // n) if n else 1
     docs = docs.select(F.floor((F.col("doc_id") - F.lit(low)) / width).alias("range"), "doc_id", "text")
-    opening = docs.groupBy("range").agg(F.min("doc_id").alias("opens"))
-    smallest = F.lit(low)
-    tails = opening.select("range", F.coalesce(F.lead("opens").over(Window.orderBy("range")), smallest).alias("doc_id"))
-    tails = tails.join(docs.drop("range"), "doc_id").select("range", "doc_id", "text", F.lit(1).alias("tail"))
+    opening = docs.groupBy("range").agg(F.min(F.struct("doc_id", "text")).alias("opening"))
+    ranges, along = docs.select("range").distinct(), Window.orderBy("range")
+    following = ranges.select("range", F.coalesce(F.lead("range").over(along), F.min("range").over(Window.partitionBy())).alias("then"))
+    tails = following.join(opening.withColumnRenamed("range", "then"), "then")
+    tails = tails.select("range", "opening.*", F.lit(1).alias("tail"))
     order = Window.partitionBy("range").orderBy("tail", "doc_id")
     rows = docs.withColumn("tail", F.lit(0)).unionByName(tails)
     rows = rows.withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order))
