@@ -16,6 +16,8 @@ from ridemart.sources.storage import ensure_checkpoint_dir
 
 BRANCHES = 16
 ROUNDS = 5
+#: A source's row is small; beyond so many sources Spark joins them by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def _boundary(sources: DataFrame, measure: Column, limit: float) -> float:
@@ -41,15 +43,17 @@ def source_repeats(totals: DataFrame, most_repeats: float, least_entropy: float
 
     The exponent is as small as `most_repeats` allows; with `least_entropy` (in
     nats) it is the largest that reaches that entropy, if the limit allows it.
+    Sources without tokens don't count and are read once.
     """
     top = totals.agg(F.max("tokens")).first()[0] or 1
     sources = totals.withColumn("size", F.log(F.greatest("tokens", F.lit(1)) / F.lit(float(top))))
     weight = F.exp(F.col("exponent") * F.col("size"))
-    exponent = _boundary(sources, F.max(F.exp((F.col("exponent") - 1) * F.col("size"))), most_repeats)
+    filled = sources.filter("tokens > 0")
+    exponent = _boundary(filled, F.max(F.exp((F.col("exponent") - 1) * F.col("size"))), most_repeats)
     if least_entropy is not None:
         entropy = F.log(F.sum(weight)) - F.sum(weight * F.col("exponent") * F.col("size")) / F.sum(weight)
-        exponent = max(exponent, _boundary(sources, entropy, least_entropy))
-    return sources.withColumn("repeats", F.exp(F.lit(exponent - 1) * F.col("size"))).drop("size")
+        exponent = max(exponent, _boundary(filled, entropy, least_entropy))
+    return sources.withColumn("repeats", F.when(F.col("tokens") > 0, F.exp(F.lit(exponent - 1) * F.col("size"))).otherwise(1.0)).drop("size")
 
 
 def mix_sources(
@@ -80,7 +84,9 @@ def mix_sources(
         ((F.col("repeats") - F.floor("repeats")) * F.col("tokens")).alias("budget"),
         F.ceil(F.col("documents") / block).alias("blocks"),
     )
-    rows = rows.join(repeats, "mixed").withColumn("block", F.pmod("draw", "blocks"))
+    if totals.count() <= BROADCAST_SOURCES:
+        repeats = F.broadcast(repeats)
+    rows = rows.join(repeats, "mixed").withColumn("block", F.pmod("draw", "blocks")).repartition("mixed", "block")
     before = Window.partitionBy("mixed").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("mixed", "block").agg(F.sum("tokens").alias("spent"))
     blocks = blocks.select("mixed", "block", F.coalesce(F.sum("spent").over(before), F.lit(0)).alias("before"))
