@@ -8,6 +8,8 @@ recomputes at most a few iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ def _parts(spark: SparkSession) -> int:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_iterations: int = 200, checkpoint_every: int = 4
+    nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4
 ) -> DataFrame:
     """(id, component) where component is the smallest id connected to `id`.
 
@@ -50,7 +52,7 @@ def connected_components(
     )
     und = und.checkpoint(eager=True)
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         offered = und.join(labels, und["src"] == labels["id"]).groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("_offer")
         )
@@ -81,8 +83,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_iterations: int = 600,
+    tolerance: float = 1e-9,
     check_every: int = 8,
 ) -> DataFrame:
     """(id, rank) of damped PageRank with weighted edges and dangling nodes.
@@ -94,9 +95,9 @@ def pagerank(
     out-edges and simply loses a dangling node's value; so every step is one
     join and one grouped sum with no global term, steps chain lazily, and one
     sum at the end normalises x to ranks. Every `check_every` steps x is
-    checkpointed and the L1 change of the last step read back; iteration stops
-    once it is below `tolerance` (the ranks' relative error is then a few
-    times the tolerance divided by the smallest rank).
+    checkpointed and the largest relative change of any value in the last step
+    read back; iteration stops once it is below `tolerance`. Every rank is then
+    within about tolerance * damping / (1 - damping) of the fixed point.
     """
     spark: SparkSession = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -123,17 +124,15 @@ def pagerank(
         )
 
     x = ids.withColumn("x", F.lit(1.0 / n)).checkpoint(eager=True)
-    done = 0
-    while done < max_iterations:
+    while True:
         current = x
         for _ in range(check_every - 1):
             current = step(current)
         last = current.checkpoint(eager=True)
         x = step(last).checkpoint(eager=True)
-        done += check_every
         delta = (
             x.join(last.select("id", F.col("x").alias("_old")), "id")
-            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))))
+            .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")))
             .first()[0]
         )
         if delta < tolerance:

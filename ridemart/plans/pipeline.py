@@ -168,11 +168,12 @@ def write_partitioned_by_month(fact: DataFrame, path: str, new_folder: bool = Fa
     With `new_folder=True` the folder must not exist yet (a full build). By
     default only the partitions present in `fact` are replaced and all others
     kept, so rewriting one month touches only that month's folder. Rows are
-    grouped by partition before the write so each task writes few files.
+    grouped by partition before the write so each task writes few files; Spark
+    splits months that are too large for a task.
     """
     keyed = fact.withColumns(
         {"start_year": F.year("start_at_date"), "start_month": F.month("start_at_date")}
-    ).repartition("start_year", "start_month")
+    ).hint("rebalance", "start_year", "start_month")
     writer = keyed.write.partitionBy("start_year", "start_month")
     if new_folder:
         writer.mode("errorifexists").parquet(path)

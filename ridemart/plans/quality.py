@@ -7,7 +7,7 @@ distinct id rather than one per trip, and a hot id costs nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -39,7 +39,7 @@ def quarantine_reason(trips: DataFrame, rider_ids: DataFrame, station_ids: DataF
     Reasons in order: missing_rider, unknown_rider, bad_start_at, bad_ended_at,
     negative_duration, unknown_station. `reason` is NULL for clean rows.
     """
-    riders = rider_ids.select(F.col("rider_id").cast("bigint").alias("_rid")).withColumn(
+    riders = rider_ids.select(_as_bigint(rider_ids, "rider_id").alias("_rid")).withColumn(
         "_known_rider", F.lit(True)
     )
     starts = station_ids.select(F.col("station_id").alias("_sid")).withColumn(
@@ -68,14 +68,6 @@ def quarantine_reason(trips: DataFrame, rider_ids: DataFrame, station_ids: DataF
     return t.select(*[t[c] for c in TRIP_COLUMNS[:-1]], F.col("_rider").alias("rider_id"), reason.alias("reason"))
 
 
-def split_quarantine(trips: DataFrame, rider_ids: DataFrame, station_ids: DataFrame):
-    """(clean rows, quarantined rows with reason) of the raw trips."""
-    tagged = quarantine_reason(trips, rider_ids, station_ids)
-    clean = tagged.filter(F.col("reason").isNull()).drop("reason")
-    bad = tagged.filter(F.col("reason").isNotNull())
-    return clean, bad
-
-
 # -------------------------------------------------------------- redeliveries
 
 
@@ -302,3 +294,27 @@ def payment_amount_audit(raw_payments: DataFrame) -> DataFrame:
             F.sum("_whole").cast("decimal(20,0)").alias("rounded_total"),
         )
     )
+
+
+def trip_merge_history(deliveries: DataFrame) -> DataFrame:
+    """What merging all deliveries in order does to each trip: records replaced, and which of them changed it.
+
+    A delivery counts once for a trip, with its newest record.
+    """
+    content = F.struct(*[c for c in deliveries.columns if c not in ("record_id", "delivered_on")])
+    merged = deliveries.groupBy("trip_id", "delivered_on").agg(F.max_by(content, "record_id").alias("_now"))
+    order = Window.partitionBy("trip_id").orderBy("delivered_on")
+    before = F.lag("_now").over(order)
+    changed = before.isNotNull() & ~before.eqNullSafe(F.col("_now"))
+    return (
+        merged.withColumn("_changed", changed)
+        .groupBy("trip_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            (F.count(F.lit(1)) - 1).alias("replaced"),
+            F.sum(F.col("_changed").cast("long")).alias("corrections"),
+            F.min("delivered_on").alias("first_delivered_on"),
+            F.max("delivered_on").alias("last_delivered_on"),
+            F.max(F.when(F.col("_changed"), F.col("delivered_on"))).alias("last_corrected_on"),
+        )
+    )

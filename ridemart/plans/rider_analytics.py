@@ -188,3 +188,22 @@ def rider_ride_gaps(fact: DataFrame) -> DataFrame:
         (F.datediff("_last", "_first") / (F.col("riding_days") - 1)).alias("avg_gap_days"),
         "max_gap_days",
     )
+
+
+def rider_churn_by_cohort(fact: DataFrame, riders: DataFrame, quiet_days: int = 90) -> DataFrame:
+    """Riders of each signup month and membership whose last ride is over `quiet_days` before the last of all."""
+    last = fact.filter(F.col("start_at_date").isNotNull()).groupBy("rider_id").agg(F.max("start_at_date").alias("_last"))
+    end = last.agg(F.max("_last")).first()[0]
+    churned = F.coalesce(F.datediff(F.lit(end), F.col("_last")) > quiet_days, F.lit(False)).cast("long")
+    start = F.col("account_start_date")
+    out = (
+        riders.filter(start.isNotNull())
+        .join(last, "rider_id", "left")
+        .groupBy(F.year(start).alias("cohort_year"), F.month(start).alias("cohort_month"), "is_member")
+        .agg(
+            F.count(F.lit(1)).alias("riders"),
+            F.sum(F.col("_last").isNull().cast("long")).alias("never_rode"),
+            F.sum(churned).alias("churned"),
+        )
+    )
+    return out.withColumn("churn_share", F.col("churned") / F.col("riders"))

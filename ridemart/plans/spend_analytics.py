@@ -129,10 +129,11 @@ def running_spend_per_rider(payments: DataFrame) -> DataFrame:
 
     Ordered by date then payment id; the running sum is chunked by day and,
     within a day, by blocks of 1,024 payment ids, so a rider (or a rider-day)
-    with a huge number of payments is still spread over many tasks.
+    with a huge number of payments is still spread over many tasks. Payments without
+    an id come first in their day.
     """
     dated = payments.filter(F.col("date").isNotNull()).withColumn(
-        "_block", F.floor(F.col("payment_id") / 1024)
+        "_block", F.coalesce(F.floor(F.col("payment_id") / 1024), F.lit(-(1 << 40)))
     )
     out = chunked_running_total(
         dated,

@@ -184,32 +184,46 @@ def _uniform(*cols: Column, seed: int) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
-def stratified_trip_sample(
-    fact: DataFrame, fraction: float = 0.01, seed: int = 7, exact_below: int = 1_000_000
-) -> DataFrame:
+def stratified_trip_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 7, range_rows: int = 10_000) -> DataFrame:
     """About `fraction` of the trips of every start station.
 
     Rows get a repeatable uniform number from their values. Within a station
     of n rows, rows ordered by it are kept at evenly spaced ranks starting
     from a random offset (systematic sampling): every row is kept with
     probability `fraction` and the station keeps floor or ceil of
-    n * fraction rows. Stations with `exact_below` rows or more keep each row
-    independently with probability `fraction` instead, so no station's rows
-    are ever ordered in one task; at that size the count stays within a few
-    standard deviations of n * fraction.
+    n * fraction rows. A station's numbers are cut into ranges of about
+    `range_rows` rows; ranks count the ranges before, so only rows of one range
+    are ever ordered together.
     """
     cols = list(fact.columns)
     t = fact.filter(F.col("start_station_id").isNotNull()).withColumn("_u", _uniform(*[F.col(c) for c in cols], seed=seed))
-    sizes = t.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("_n"))
-    t = t.join(sizes, "start_station_id")
-    small = t.filter(F.col("_n") < exact_below)
-    rank = F.row_number().over(Window.partitionBy("start_station_id").orderBy("_u", *cols))
+    sizes = t.groupBy("start_station_id").agg(F.ceil(F.count(F.lit(1)) / range_rows).alias("_ranges"))
+    t = t.join(sizes, "start_station_id").withColumn("_range", F.floor(F.col("_u") * F.col("_ranges")))
+    key = ["start_station_id", "_range"]
+    earlier = Window.partitionBy("start_station_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = t.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    before = before.select(*key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*key).orderBy("_u", *cols))
     offset = _uniform(F.col("start_station_id"), seed=seed + 1)
-    kept_small = small.withColumn("_r", rank).filter(
+    ranked = t.join(before, key).withColumn("_r", rank)
+    return ranked.filter(
         F.floor(F.col("_r") * fraction + offset) > F.floor((F.col("_r") - 1) * fraction + offset)
+    ).select(*cols)
+
+
+def route_duration_outliers(fact: DataFrame, spread: float = 3.0) -> DataFrame:
+    """Trips longer than their route's upper quartile by over `spread` times the distance between its quartiles.
+
+    Exact quartiles come from counts of each distinct duration, which combine before the shuffle.
+    """
+    route = ["start_station_id", "end_station_id"]
+    t = fact.select("trip_id", *route, "time_spent").dropna(subset=route).filter(F.col("time_spent") > 0)
+    limits = t.groupBy(*route).agg(F.percentile("time_spent", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+    low, high = F.col("_q")[0], F.col("_q")[1]
+    limits = limits.select(*route, (high + spread * (high - low)).alias("limit_seconds"))
+    return t.join(limits, route).filter(F.col("time_spent") > F.col("limit_seconds")).select(
+        "trip_id", *route, "time_spent", "limit_seconds"
     )
-    kept_large = t.filter((F.col("_n") >= exact_below) & (F.col("_u") < fraction))
-    return kept_small.select(*cols).unionByName(kept_large.select(*cols))
 
 
 # ---------------------------------------------------------------- concurrency

@@ -1,8 +1,9 @@
 """Runnable queries: each takes a SparkSession and a folder of raw exports.
 
 The folder holds `trips`, `riders`, `payments` and `stations` exports as
-Parquet (`<dir>/<table>.parquet`). Every function returns a lazy DataFrame
-built from the whole tables; nothing is collected.
+Parquet (`<dir>/<table>.parquet`). Every function returns a DataFrame built
+from the whole tables. Most are lazy; graph, nearest-station, zone, forecast,
+learned, storage and streaming queries run jobs when called.
 """
 
 from __future__ import annotations
@@ -249,6 +250,19 @@ def rider_ride_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return rider_analytics.rider_ride_gaps(_star(spark, source_dir).fact_trips())
 
 
+def rider_churn_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return rider_analytics.rider_churn_by_cohort(star.fact_trips(), star.dim_riders())
+
+
+def route_duration_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_analytics.route_duration_outliers(_star(spark, source_dir).fact_trips())
+
+
+def trip_merge_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.trip_merge_history(spark.read.parquet(f"{source_dir}/trip_deliveries.parquet"))
+
+
 # -------------------------------------------------------------- spend analytics
 
 

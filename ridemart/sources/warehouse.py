@@ -79,7 +79,8 @@ class Warehouse:
         path = f"{self.root}/{name}/v={stamp}-{uuid.uuid4().hex[:12]}"
         out = df
         if cluster_by is not None:
-            out = out.repartitionByRange(files or 8, cluster_by).sortWithinPartitions(cluster_by)
+            parts = (files, cluster_by) if files else (cluster_by,)
+            out = out.repartitionByRange(*parts).sortWithinPartitions(cluster_by)
         writer = out.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -24,7 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ridemart.functions import (
     epoch_seconds,
@@ -83,7 +83,7 @@ def _upsert_log_writer(log_dir: str):
 def read_upsert_log(spark: SparkSession, log_dir: str, keys: list[str], schema: StructType) -> DataFrame:
     """The current table of an upsert log: each key's row from its newest batch."""
     try:
-        log = spark.read.schema(schema.add("batch", "long")).parquet(log_dir)
+        log = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(log_dir)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)

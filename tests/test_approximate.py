@@ -77,10 +77,8 @@ def test_stratified_sample_bounds(star):
     assert sample.columns == list(model.FACT_TRIPS_COLUMNS)
 
 
-def test_stratified_sample_large_strata_draw_independently(star):
-    # With the exact path disabled, every station uses independent draws.
+def test_stratified_sample_does_not_depend_on_how_stations_are_cut(star):
     fact = star.fact_trips()
-    sample = trip_analytics.stratified_trip_sample(fact, exact_below=0)
-    n = fact.filter(F.col("start_station_id").isNotNull()).count()
-    k = sample.count()
-    assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
+    whole = trip_analytics.stratified_trip_sample(fact)
+    cut = trip_analytics.stratified_trip_sample(fact, range_rows=20)
+    assert whole.count() == cut.count() and whole.exceptAll(cut).count() == 0

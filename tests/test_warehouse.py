@@ -159,3 +159,12 @@ def test_replacing_with_new_columns_updates_the_table(spark, tmp_path):
     wh.replace(spark.range(2).withColumn("b", F.lit("x")), "t")
     got = wh.table("t")
     assert got.columns == ["id", "b"] and got.count() == 2
+
+
+def test_table_from_a_query_on_a_temporary_view(spark, tmp_path):
+    wh = fresh_warehouse(spark, tmp_path)
+    spark.range(5).createOrReplaceTempView("numbers")
+    assert wh.replace_from_query("small", "SELECT id FROM numbers WHERE id < 3") == 3
+    assert {r.id for r in wh.table("small").collect()} == {0, 1, 2}
+    wh.drop("small")
+    assert not spark.catalog.tableExists(f"{wh.namespace}.small")
