@@ -8,9 +8,7 @@ smallest document with a signature is a pivot of the others. A region holds the
 documents that elected its pivot; one that lies between pivots is copied to each.
 Inside a region, distances to the pivot and the triangle inequality rule out most
 pairs, documents not linked to the pivot become pivots in turn, and every pair
-that is left is compared on whole sets. Regions too large for a task are first
-measured against their pivot in pieces; only the part that the pivot doesn't
-settle is joined again, under its next pivot.
+that is left is compared on whole sets. A region is joined within one task.
 """
 
 from __future__ import annotations
@@ -30,7 +28,6 @@ from ridemart.sources.storage import ensure_checkpoint_dir
 SIGNED_HASHES = 64
 RUN = 3
 SMALL_SET = 20
-REGION_DOCUMENTS = 4000
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
