@@ -6,8 +6,9 @@ folder of raw exports so that every query can ask for the model it needs.
 
 Joins are written without hints except for the calendar, whose size is fixed
 by its two bounds. The rider dimension grows with the data, so Spark decides
-at run time (adaptive execution) whether to broadcast it or to shuffle, and
-splits a rider holding a large share of trips if it shuffles.
+at run time (adaptive execution) whether to broadcast it or to shuffle. Work per
+rider starts from `typed_trips` and `typed_payments`, which are not joined to
+riders, so that a rider holding a large share of trips is reduced before the join.
 """
 
 from __future__ import annotations
@@ -203,6 +204,26 @@ def _parsed_trips(landing: DataFrame) -> DataFrame:
     )
 
 
+def _typed_trip_columns() -> list[str | Column]:
+    return [
+        "trip_id",
+        "rideable_type",
+        utc_instant(F.col("_start_epoch")).alias("start_at"),
+        utc_instant(F.col("_end_epoch")).alias("ended_at"),
+        "start_station_id",
+        "end_station_id",
+        "rider_id",
+        F.to_date("_start_local").alias("start_at_date"),
+        F.to_date("_end_local").alias("ended_at_date"),
+        duration_seconds(F.col("_start_epoch"), F.col("_end_epoch")).alias("time_spent"),
+    ]
+
+
+def typed_trips(landing_trips: DataFrame) -> DataFrame:
+    """The trips fact without the rider's age, and with trips of unknown riders."""
+    return _parsed_trips(landing_trips).select(*_typed_trip_columns())
+
+
 def fact_trips_enriched(landing_trips: DataFrame, riders: DataFrame) -> DataFrame:
     """The trips fact plus rider attributes used by several reports.
 
@@ -221,16 +242,7 @@ def fact_trips_enriched(landing_trips: DataFrame, riders: DataFrame) -> DataFram
     )
     joined = trips.join(r, trips["rider_id"] == r["_rider_id"], "inner")
     return joined.select(
-        "trip_id",
-        "rideable_type",
-        utc_instant(F.col("_start_epoch")).alias("start_at"),
-        utc_instant(F.col("_end_epoch")).alias("ended_at"),
-        "start_station_id",
-        "end_station_id",
-        "rider_id",
-        F.to_date("_start_local").alias("start_at_date"),
-        F.to_date("_end_local").alias("ended_at_date"),
-        duration_seconds(F.col("_start_epoch"), F.col("_end_epoch")).alias("time_spent"),
+        *_typed_trip_columns(),
         age_years(F.col("_start_local"), F.col("_birthday")).alias("rider_age_at_time"),
         "is_member",
         "account_start_date",
@@ -245,11 +257,9 @@ def fact_trips(landing_trips: DataFrame, riders: DataFrame) -> DataFrame:
     return fact_trips_enriched(landing_trips, riders).select(*FACT_TRIPS_COLUMNS)
 
 
-def fact_payments_enriched(
-    landing_payments: DataFrame, riders: DataFrame, amount_type: str = "decimal(10,0)"
-) -> DataFrame:
-    """The payments fact plus the rider's `is_member` flag."""
-    p = landing_payments.select(
+def typed_payments(landing_payments: DataFrame, amount_type: str = "decimal(10,0)") -> DataFrame:
+    """The payments fact without the rider's age, and with payments of unknown riders."""
+    return landing_payments.select(
         parse_int(landing_payments["payment_id"], _dtype(landing_payments, "payment_id")).alias(
             "payment_id"
         ),
@@ -259,6 +269,13 @@ def fact_payments_enriched(
             "rider_id"
         ),
     )
+
+
+def fact_payments_enriched(
+    landing_payments: DataFrame, riders: DataFrame, amount_type: str = "decimal(10,0)"
+) -> DataFrame:
+    """The payments fact plus the rider's `is_member` flag."""
+    p = typed_payments(landing_payments, amount_type)
     r = riders.select(
         F.col("rider_id").alias("_rider_id"),
         F.col("birthday").alias("_birthday"),
@@ -357,6 +374,16 @@ class Star:
     def fact_payments(self) -> DataFrame:
         return self.payments_enriched().select(*FACT_PAYMENTS_COLUMNS)
 
+    def typed_trips(self) -> DataFrame:
+        return self._get("typed_trips", lambda: typed_trips(self.exports.trips()))
+
+    def typed_payments(self) -> DataFrame:
+        return self._get("typed_payments", lambda: typed_payments(self.exports.payments(), self.amount_type))
+
+    def of_known_riders(self, rows: DataFrame) -> DataFrame:
+        """Rows, usually already reduced per rider, whose rider_id is a known rider's."""
+        return rows.join(self.dim_riders().select("rider_id"), "rider_id", "left_semi")
+
     @property
     def calendar_days(self) -> int:
         return calendar_days(self.calendar_begin, self.calendar_end)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -65,13 +65,15 @@ class Rebuild:
     calendar_begin: str = model.CALENDAR_BEGIN
     calendar_end: str = model.CALENDAR_END
     amount_type: str = "decimal(10,0)"
+    _versions: dict[str, str] = field(default_factory=dict, repr=False)
 
     @property
     def spark(self) -> SparkSession:
         return self.exports.spark
 
     def _t(self, name: str) -> DataFrame:
-        return self.warehouse.table(name)
+        """The version of a table that this run wrote, even if another run has replaced it since."""
+        return self.warehouse.version(self._versions[name])
 
     def job(self, name: str) -> DataFrame:
         """The DataFrame job `name` writes, built from stored inputs."""
@@ -100,7 +102,9 @@ class Rebuild:
 
     def _run_job(self, name: str, after_job: Callable[[str], None] | None) -> int:
         cluster = "date" if name == "dim_date" else None
-        rows = self.warehouse.replace(self.job(name), name, run_id=self.run_id, cluster_by=cluster)
+        self._versions[name], rows = self.warehouse.write_version(
+            self.job(name), name, run_id=self.run_id, cluster_by=cluster
+        )
         if after_job is not None:
             after_job(name)
         return rows
@@ -121,6 +125,7 @@ class Rebuild:
                 if name in done:
                     path, rows = done[name]
                     self.warehouse.adopt(name, path)
+                    self._versions[name] = path
                     counts[name] = rows
                 else:
                     todo.append(name)
@@ -152,10 +157,14 @@ def rebuild(
     run_id: str | None = None,
     after_job: Callable[[str], None] | None = None,
     fmt: str = "parquet",
+    **model_options: str,
 ) -> DataFrame:
-    """Run (or, with a known `run_id`, resume) the full rebuild of a warehouse."""
+    """Run (or, with a known `run_id`, resume) the full rebuild of a warehouse.
+
+    `model_options` are `amount_type`, `calendar_begin` and `calendar_end`.
+    """
     wh = warehouse or Warehouse(spark)
-    run = Rebuild(Exports(spark, source_dir, fmt), wh, run_id or uuid.uuid4().hex)
+    run = Rebuild(Exports(spark, source_dir, fmt), wh, run_id or uuid.uuid4().hex, **model_options)
     return run.run(after_job)
 
 

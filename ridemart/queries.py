@@ -2,8 +2,11 @@
 
 The folder holds `trips`, `riders`, `payments` and `stations` exports as
 Parquet (`<dir>/<table>.parquet`). Every function returns a DataFrame built
-from the whole tables. Most are lazy; graph, nearest-station, zone, forecast,
-learned, storage and streaming queries run jobs when called.
+from the whole tables. Landing tables, dimensions, facts and core reports are
+also stored in the warehouse, and the stored rows returned. Those, and graph,
+nearest-station, zone, forecast, learned, storage and streaming queries, run jobs
+when called; the others are lazy. All but storage and streaming queries also take
+a `Star` in place of the folder, set up for CSV exports, cents or other calendar bounds.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridemart.plans import (
     learning,
@@ -24,42 +28,49 @@ from ridemart.plans import (
     trip_analytics,
 )
 from ridemart.plans.model import Star
+from ridemart.sources.storage import state_folder
 from ridemart.sources.warehouse import Warehouse
 from ridemart.streaming import jobs as stream_jobs
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star.from_dir(spark, source_dir)
+def _star(spark: SparkSession, source_dir: str | Star) -> Star:
+    return source_dir if isinstance(source_dir, Star) else Star.from_dir(spark, source_dir)
+
+
+def _stored(spark: SparkSession, table: str, rows: DataFrame, *order: str) -> DataFrame:
+    """Replace warehouse table `table` with `rows` and return what was stored, sorted by `order`."""
+    stored = Warehouse(spark).store(rows, table)
+    return stored.orderBy(*[F.col(k).asc_nulls_first() for k in order]) if order else stored
 
 
 # ------------------------------------------------------------- landing tables
 
 
 def ingest_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).landing("payments")
+    return _stored(spark, "bronze_payments", _star(spark, source_dir).landing("payments"))
 
 
 def ingest_riders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).landing("riders")
+    return _stored(spark, "bronze_riders", _star(spark, source_dir).landing("riders"))
 
 
 def ingest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).landing("stations")
+    return _stored(spark, "bronze_stations", _star(spark, source_dir).landing("stations"))
 
 
 def ingest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).landing("trips")
+    return _stored(spark, "bronze_trips", _star(spark, source_dir).landing("trips"))
 
 
 # ------------------------------------------------------ dimensions and facts
 
 
 def dim_riders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dim_riders()
+    return _stored(spark, "dim_riders", _star(spark, source_dir).dim_riders())
 
 
 def dim_stations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dim_stations()
+    return _stored(spark, "dim_stations", _star(spark, source_dir).dim_stations())
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,53 +78,58 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).fact_trips()
+    return _stored(spark, "fact_trips", _star(spark, source_dir).fact_trips())
 
 
 def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).fact_payments()
+    return _stored(spark, "fact_payments", _star(spark, source_dir).fact_payments())
 
 
 # -------------------------------------------------------------------- reports
 
 
 def ride_time_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ride_time_by_age(_star(spark, source_dir).fact_trips())
+    report = reports.ride_time_by_age(_star(spark, source_dir).fact_trips(), sort=False)
+    return _stored(spark, "gold_trips_time_per_age", report, "rider_age_at_time")
 
 
 def ride_time_by_membership(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ride_time_by_membership(_star(spark, source_dir).trips_enriched())
+    report = reports.ride_time_by_membership(_star(spark, source_dir).trips_enriched())
+    return _stored(spark, "gold_trips_time_per_membertype", report)
 
 
 def ride_time_by_station_pair(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ride_time_by_station_pair(_star(spark, source_dir).fact_trips())
+    report = reports.ride_time_by_station_pair(_star(spark, source_dir).fact_trips())
+    return _stored(spark, "gold_trips_time_per_stations", report)
 
 
 def spend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return reports.spend_by_month(s.fact_payments(), s.dim_date(), days=s.calendar_days)
+    report = reports.spend_by_month(s.fact_payments(), s.dim_date(), days=s.calendar_days, sort=False)
+    return _stored(spark, "gold_payments_per_date", report, "year", "quarter_of_year", "month")
 
 
 def spend_by_signup_age(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.spend_by_signup_age(_star(spark, source_dir).fact_payments())
+    report = reports.spend_by_signup_age(_star(spark, source_dir).fact_payments(), sort=False)
+    return _stored(spark, "gold_payments_per_age", report, "rider_age_account_start")
 
 
 def ride_time_by_weekday_slot(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return reports.ride_time_by_weekday_slot(s.trips_enriched(), s.dim_date(), days=s.calendar_days)
+    report = reports.ride_time_by_weekday_slot(s.trips_enriched(), s.dim_date(), days=s.calendar_days, sort=False)
+    return _stored(spark, "gold_trips_per_date", report, "day_of_week", "time_15_min")
 
 
 def spend_by_rider_month(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return reports.spend_by_rider_month(s.fact_payments(), s.dim_date(), days=s.calendar_days)
+    report = reports.spend_by_rider_month(s.fact_payments(), s.dim_date(), days=s.calendar_days, sort=False)
+    return _stored(spark, "gold_payments_per_rides", report, "rider_id", "month")
 
 
 def spend_vs_ride_time(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return reports.spend_vs_ride_time(
-        s.fact_payments(), s.fact_trips(), s.dim_date(), days=s.calendar_days
-    )
-
+    both = reports.spend_vs_ride_time(s.typed_payments(), s.typed_trips(), s.dim_date(), days=s.calendar_days)
+    return _stored(spark, "gold_payments_per_rides_minutes", s.of_known_riders(both))
 
 
 # ----------------------------------------------------------------- data quality
@@ -224,12 +240,13 @@ def concurrent_rides_peak(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rider_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rider_analytics.rider_monthly_activity(_star(spark, source_dir).fact_trips())
+    s = _star(spark, source_dir)
+    return s.of_known_riders(rider_analytics.rider_monthly_activity(s.typed_trips()))
 
 
 def rider_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return rider_analytics.rider_lifetime_summary(s.dim_riders(), s.fact_trips(), s.fact_payments())
+    return rider_analytics.rider_lifetime_summary(s.dim_riders(), s.typed_trips(), s.typed_payments())
 
 
 def active_accounts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,7 +260,8 @@ def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_chains(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rider_analytics.trip_chains(_star(spark, source_dir).fact_trips())
+    s = _star(spark, source_dir)
+    return s.of_known_riders(rider_analytics.trip_chains(s.typed_trips()))
 
 
 def rider_ride_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,32 +405,37 @@ def _stream_source(source_dir: str, table: str) -> str:
 
 
 def stream_ingest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land new trip deliveries in the table stream_bronze_trips."""
     src = _stream_source(source_dir, "trips")
-    return stream_jobs.run_ingest_trips(spark, src, stream_jobs.fresh_state_dir(spark, "ingest_trips", src))
+    state = state_folder(spark, "ingest_trips", src)
+    landed = stream_jobs.run_ingest_trips(spark, src, state)
+    Warehouse(spark).adopt("stream_bronze_trips", f"{state}/landing")
+    return landed
 
 
 def stream_trip_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _stream_source(source_dir, "trips")
-    return stream_jobs.run_trip_dedup(spark, src, stream_jobs.fresh_state_dir(spark, "trip_dedup", src))
+    return stream_jobs.run_trip_dedup(spark, src, state_folder(spark, "trip_dedup", src))
 
 
 def stream_station_departures_15min(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _stream_source(source_dir, "trips")
     return stream_jobs.run_station_departures(
-        spark, src, stream_jobs.fresh_state_dir(spark, "station_departures", src)
+        spark, src, state_folder(spark, "station_departures", src)
     )
 
 
 def stream_station_departures_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _stream_source(source_dir, "trips")
     return stream_jobs.run_station_departures(
-        spark, src, stream_jobs.fresh_state_dir(spark, "station_departures_wm", src), watermark="2 hours"
+        spark, src, state_folder(spark, "station_departures_wm", src), watermark="2 hours"
     )
 
 
 def stream_rider_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _stream_source(source_dir, "payments")
-    return stream_jobs.run_rider_spend_totals(spark, src, stream_jobs.fresh_state_dir(spark, "rider_spend", src))
+    totals = stream_jobs.run_rider_spend_totals(spark, src, state_folder(spark, "rider_spend", src))
+    return _stored(spark, "stream_rider_spend_totals", totals)
 
 
 # ------------------------------------------------------------------ learning

@@ -60,7 +60,15 @@ class Warehouse:
 
     # --------------------------------------------------------------- writes
 
-    def replace(
+    def replace(self, df: DataFrame, name: str, **how) -> int:
+        """Replace table `name` with `df`'s rows; returns the stored row count."""
+        return self.write_version(df, name, **how)[1]
+
+    def store(self, df: DataFrame, name: str, **how) -> DataFrame:
+        """Replace table `name` with `df`'s rows; returns the rows of the version just written."""
+        return self.version(self.write_version(df, name, **how)[0])
+
+    def write_version(
         self,
         df: DataFrame,
         name: str,
@@ -68,8 +76,8 @@ class Warehouse:
         partition_by: list[str] | None = None,
         cluster_by: str | None = None,
         files: int | None = None,
-    ) -> int:
-        """Replace table `name` with `df`'s rows; returns the stored row count.
+    ) -> tuple[str, int]:
+        """Write a new version of table `name`; returns its folder and row count.
 
         `cluster_by` range-partitions and sorts the rows on one column so
         files hold disjoint ranges and scans filtering on it skip files.
@@ -85,7 +93,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        rows = self.spark.read.format(self.fmt).load(path).count()
+        rows = self.version(path).count()
         self._point(name, path)
         record = self.spark.createDataFrame(
             [(name, path, run_id, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
@@ -94,7 +102,7 @@ class Warehouse:
         record.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.commit_log}/{name}-{uuid.uuid4().hex}"
         )
-        return rows
+        return path, rows
 
     def replace_from_query(self, name: str, sql: str, run_id: str | None = None, **kw) -> int:
         """Replace table `name` with the rows of a SELECT statement."""
@@ -111,14 +119,14 @@ class Warehouse:
         re-creating only replaces the catalog entry.
         """
         qualified = f"{self.namespace}.{name}"
-        if self.spark.catalog.tableExists(qualified):
-            new_schema = self.spark.read.format(self.fmt).load(path).schema
-            if self.spark.table(qualified).schema == new_schema:
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-                self.spark.sql(f"REFRESH TABLE {qualified}")
-                return
-            self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING {self.fmt} LOCATION '{path}'")
+        create = f"CREATE TABLE IF NOT EXISTS {qualified} USING {self.fmt} LOCATION '{path}'"
+        self.spark.sql(create)
+        if self.spark.table(qualified).schema == self.version(path).schema:
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {qualified}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.sql(create)
 
     # ---------------------------------------------------------------- reads
 
@@ -142,6 +150,10 @@ class Warehouse:
         )
         return {r["table_name"]: (r["v"]["path"], r["v"]["row_count"]) for r in newest.collect()}
 
+    def version(self, path: str) -> DataFrame:
+        """The rows of one stored version, whatever the table points at now."""
+        return self.spark.read.format(self.fmt).load(path)
+
     def table(self, name: str) -> DataFrame:
         """The current version of a stored table."""
         qualified = f"{self.namespace}.{name}"

@@ -20,8 +20,6 @@ watermark, stateful jobs keep one state entry per key; for very many keys set
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -36,7 +34,6 @@ from ridemart.functions import (
 )
 from ridemart.plans.model import ingest_trips
 from ridemart.sources.exports import EXPORT_COLUMNS, stream_export
-from ridemart.sources.storage import state_folder
 
 
 def export_schema(spark: SparkSession, path: str) -> StructType:
@@ -44,11 +41,6 @@ def export_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
 
-def fresh_state_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A new state folder for one independent run of `job` over `source`."""
-    return f"{state_folder(spark, job, source)}/run-{uuid.uuid4().hex[:12]}"
-
-
 def _run(spark: SparkSession, writer, state_dir: str, state_partitions: int | None = None) -> None:
     """Process everything available, then stop.
 

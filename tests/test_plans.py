@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -28,6 +29,12 @@ PLAN_ONLY = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def unstored(monkeypatch):
+    """Look at the plan that fills a table, not at the scan of the stored table."""
+    monkeypatch.setattr(queries, "_stored", lambda spark, table, rows, *order: rows)
+
+
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -56,3 +63,20 @@ def test_scan_reads_only_needed_columns(spark):
 def test_top_k_per_month_limits_before_the_shuffle(spark):
     text = plan_text(queries.top_spenders_per_month(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize(
+    "name", ["trip_chains", "rider_monthly_activity", "rider_lifetime_summary", "spend_vs_ride_time"]
+)
+def test_trips_are_reduced_before_they_meet_riders(spark, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_rider = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(rider_id#\d+, \d+\)", text)
+    assert by_rider
+    for columns in by_rider:
+        names = set(re.findall(r"(\w+)#", columns))
+        assert not names & {"trip_id", "start_at", "ended_at", "_start_local", "start_station_id", "time_spent"}, columns

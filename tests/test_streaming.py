@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ridemart import queries
 from ridemart.plans import model
 from ridemart.sources.exports import read_export
 from ridemart.streaming import jobs
@@ -80,14 +81,32 @@ def test_departures_update_late_windows(spark, deliveries, tmp_path):
     assert as_bag(out.collect()) == as_bag(_batch_departures(trips).collect())
 
 
-def test_watermarked_departures_never_exceed_full_counts(spark, deliveries, tmp_path):
-    folder, trips = deliveries
-    state = str(tmp_path / "state")
-    for upto in (1, 2, 3):
-        out = jobs.run_station_departures(spark, _stage(tmp_path, folder, upto), state, watermark="2 hours")
-    full = {(r[0], r[1]): r[3] for r in _batch_departures(trips).collect()}
-    for r in out.collect():
-        assert r["departures"] <= full[(r["start_station_id"], r["window_start"])]
+def _write_trips(spark, path, starts):
+    """A made-up delivery of trips from station a with the given start times."""
+    rows = [(f"{path.name}-{k}", "bike", at, at, "a", "b", 1) for k, at in enumerate(starts)]
+    names = "trip_id string, rideable_type string, start_at string, ended_at string, start_station_id string, end_station_id string, rider_id long"
+    spark.createDataFrame(rows, names).coalesce(1).write.parquet(str(path))
+
+
+def test_watermark_drops_what_is_too_late_and_nothing_else(spark, tmp_path):
+    state, source = str(tmp_path / "state"), str(tmp_path / "trips*.parquet")
+    _write_trips(spark, tmp_path / "trips-1.parquet", ["2022-03-01 10:00:00", "2022-03-01 14:00:00"])
+    jobs.run_station_departures(spark, source, state, watermark="2 hours")
+    _write_trips(spark, tmp_path / "trips-2.parquet", ["2022-03-01 10:05:00", "2022-03-01 13:50:00", "2022-03-01 14:05:00"])
+    out = jobs.run_station_departures(spark, source, state, watermark="2 hours")
+    got = {f"{r.window_start:%H:%M}": r.departures for r in out.collect()}
+    assert got == {"10:00": 1, "13:45": 1, "14:00": 2}
+
+
+def test_called_again_a_stream_query_reads_only_new_files(spark, tmp_path):
+    _write_trips(spark, tmp_path / "trips-1.parquet", ["2022-03-01 10:00:00"])
+    first = {r.trip_id for r in queries.stream_ingest_trips(spark, str(tmp_path)).collect()}
+    _write_trips(spark, tmp_path / "trips-2.parquet", ["2022-03-01 11:00:00"])
+    landed = queries.stream_ingest_trips(spark, str(tmp_path))
+    assert first == {"trips-1.parquet-0"}
+    assert sorted(r.trip_id for r in landed.collect()) == ["trips-1.parquet-0", "trips-2.parquet-0"]
+    assert as_bag(spark.table("ridemart.stream_bronze_trips").collect()) == as_bag(landed.collect())
+    assert landed.select(F.input_file_name()).distinct().count() == 2
 
 
 def test_rider_spend_totals_upsert(spark, tmp_path):

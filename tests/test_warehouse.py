@@ -1,6 +1,7 @@
 """Stored warehouse tables: contents, reruns, resumed runs, partitions and merges."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,3 +169,30 @@ def test_table_from_a_query_on_a_temporary_view(spark, tmp_path):
     assert {r.id for r in wh.table("small").collect()} == {0, 1, 2}
     wh.drop("small")
     assert not spark.catalog.tableExists(f"{wh.namespace}.small")
+
+
+def test_queries_store_the_rows_they_return(spark):
+    wh = Warehouse(spark)
+    for table, query in STORED_AS.items():
+        if table != "dim_date":
+            returned = getattr(queries, query)(spark, data_dir("odd"))
+            assert as_bag(wh.table(table).collect()) == as_bag(returned.collect()), table
+
+
+def test_two_rebuilds_at_once_keep_to_their_own_inputs(spark, tmp_path):
+    wh = fresh_warehouse(spark, tmp_path)
+    folders = [data_dir("sf0.001"), data_dir("odd")]
+    with ThreadPoolExecutor(2) as pool:
+        runs = list(pool.map(lambda folder: dict(pipeline.rebuild(spark, folder, wh).collect()), folders))
+    for folder, counts in zip(folders, runs, strict=True):
+        star = Star.from_dir(spark, folder)
+        assert counts["bronze_trips"] == star.exports.trips().count()
+        assert counts["fact_trips"] == star.fact_trips().count()
+        assert counts["fact_payments"] == star.fact_payments().count()
+
+
+def test_rebuild_keeps_cents_and_calendar_bounds(spark, tmp_path):
+    wh = fresh_warehouse(spark, tmp_path)
+    options = {"amount_type": "decimal(14,2)", "calendar_begin": "2021-01-01", "calendar_end": "2021-12-31"}
+    assert dict(pipeline.rebuild(spark, data_dir(SOURCE), wh, **options).collect())["dim_date"] == 365
+    assert wh.table("fact_payments").schema["amount"].dataType.simpleString() == "decimal(14,2)"
