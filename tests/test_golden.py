@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from ridemart import queries
 from ridemart.plans import reports
 from ridemart.plans.model import Star
 
@@ -152,3 +153,9 @@ def test_rebuild_from_csv_exports(spark, star, tmp_path):
     assert counts["gold_payments_per_rides_minutes"] == 3 and counts["dim_date"] == 5844
     stored = sorted((tuple(r) for r in wh.table("gold_trips_time_per_age").collect()), key=repr)
     assert stored == sorted([(None, -60.0, -60), (21, 1800.0, 1800), (30, 600.0, 600), (31, 750.0, 1500), (34, 600.0, 600)], key=repr)
+
+
+def test_queries_take_csv_exports_with_cents(spark, star):
+    cents = Star(star.exports, amount_type="decimal(14,2)")
+    got = {r.payment_id: r.amount for r in queries.fact_payments(spark, cents).collect()}
+    assert got[1] == Decimal("9.49") and got[5] == Decimal("-2.50") and got[6] is None and 8 not in got
