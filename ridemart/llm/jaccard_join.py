@@ -8,7 +8,12 @@ smallest document with a signature is a pivot of the others. A region holds the
 documents that elected its pivot; one that lies between pivots is copied to each.
 Inside a region, distances to the pivot and the triangle inequality rule out most
 pairs, documents not linked to the pivot become pivots in turn, and every pair
-that is left is compared on whole sets. A region is joined within one task.
+that is left is compared on whole sets.
+
+A task holds a bounded number of shingles. A larger region is dealt into slices
+that all hold its pivot. Once their links are known, only documents outside the
+pivot's component can add any; they are joined again with the slices, among sets
+of sizes that allow a link.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ from ridemart.sources.storage import ensure_checkpoint_dir
 SIGNED_HASHES = 64
 RUN = 3
 SMALL_SET = 20
+#: Shingles of a slice of a region; a slice takes some hundred bytes of memory for each.
+SLICE_SHINGLES = 2_000_000
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +106,9 @@ def linked_in_region(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, pe
         pivot = rest[0]
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, words: int = 5, percent: int = 80, slice_shingles: int = SLICE_SHINGLES
+) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least `percent` hundredths.
 
     `docs` has doc_id (unique) and text; further columns are ignored. Words are
@@ -108,7 +117,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     n_shingles and component_id, the smallest doc_id reachable by links. A null
     text, or one without words, has an empty set and is linked with nothing. The
     chance to miss a pair that is just similar enough is below one in 10**9, and
-    zero for sets of up to 64 shingles.
+    zero for sets of up to 64 shingles. `slice_shingles` bounds what a task
+    compares at once and has no influence on the result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -134,11 +144,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     signed = docs.select("doc_id", "text").mapInArrow(sign, kind)
     same = ["n_shingles", "low", "high"]
     sets = signed.groupBy(*same).agg(F.min(F.struct("doc_id", "signed")).alias("one")).filter("n_shingles > 0")
-    found = sets.select("one.doc_id", F.explode("one.signed").alias("signature"))
+    found = sets.select("one.doc_id", "n_shingles", F.explode("one.signed").alias("signature"))
     pivots = found.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).filter("n > 1")
-    regions = found.join(pivots, "signature").select("pivot", "doc_id").distinct().checkpoint()
+    regions = found.join(pivots, "signature").select("pivot", "doc_id", "n_shingles").distinct().checkpoint()
 
-    links = component_labels(_links(regions, docs, words, percent))
+    links = _joined(regions, docs, words, percent, slice_shingles)
     copies = signed.select("doc_id", *same)
     first = copies.groupBy(*same).agg(F.min("doc_id").alias("id"))
     own = copies.join(first, same).join(links, "id", "left")
@@ -146,28 +156,66 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return own.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _links(regions: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect the documents of each region (pivot, doc_id) as all its links do."""
+def _joined(regions: DataFrame, docs: DataFrame, words: int, percent: int, slice_shingles: int) -> DataFrame:
+    """(id, component_id) of the documents linked within `regions` (pivot, doc_id, n_shingles)."""
+    slices = F.ceil(F.sum("n_shingles") / slice_shingles)
+    large = regions.groupBy("pivot").agg(slices.alias("slices")).filter("slices > 1").checkpoint()
+    own = F.pmod(F.xxhash64("doc_id"), F.coalesce("slices", F.lit(1)))
+    dealt = regions.join(large, "pivot", "left").withColumn("slice", own)
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
+    held = F.when(F.expr("doc_id = pivot AND slices > 1"), everywhere).otherwise(F.array("slice"))
+    groups = dealt.withColumn("slice", F.explode(held)).select(F.xxhash64("pivot", "slice").alias("cell"), "doc_id")
+    links = _links(groups, docs, words, percent).checkpoint()
+    labels = component_labels(links)
+    if large.isEmpty():
+        return labels
+
+    # Sets whose sizes allow a link lie in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log("n_shingles") / float(np.log(100 / percent)) + 1e-9).cast("long")
+    members = dealt.filter("slices > 1").withColumn("band", band)
+    centre = labels.toDF("pivot", "centre")
+    apart = F.coalesce("component_id", "doc_id") != F.coalesce("centre", "pivot")
+    outside = members.join(labels.toDF("doc_id", "component_id"), "doc_id", "left").join(centre, "pivot", "left").filter(apart)
+    outside = outside.select("pivot", "doc_id", "n_shingles", "slices", "band").checkpoint()
+    parts = outside.groupBy("pivot", "band").agg(F.ceil(F.sum("n_shingles") / slice_shingles).alias("parts"))
+    key = F.xxhash64("pivot", "band", "part", "slice").alias("cell")
+    theirs = (
+        outside.join(parts, ["pivot", "band"])
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        .withColumn("slice", F.explode(everywhere))
+        .select(key, "doc_id")
+    )
+    others = (
+        members.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+        .join(parts, ["pivot", "band"])
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select(key, "doc_id")
+    )
+    return component_labels(links.union(_links(theirs.union(others).distinct(), docs, words, percent)))
+
+
+def _links(cells: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the documents of each cell (cell, doc_id) as all its links do."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("pivots")
+            lists = batch.column("cells")
             row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
             for at in range(0, len(row), 1000):
                 part = pa.array(row[at : at + 1000])
                 columns = [lists.flatten().slice(at, 1000), batch.column("doc_id").take(part), batch.column("text").take(part)]
-                yield pa.RecordBatch.from_arrays(columns, ["pivot", "doc_id", "text"])
+                yield pa.RecordBatch.from_arrays(columns, ["cell", "doc_id", "text"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in key_batches(batches, "pivot", 200):
-            pivot, doc_id = (table.column(c).to_numpy() for c in ("pivot", "doc_id"))
+        for table in key_batches(batches, "cell", 200):
+            cell, doc_id = (table.column(c).to_numpy() for c in ("cell", "doc_id"))
             hashes, bounds = [], [np.zeros(1, dtype=np.int64)]
             for block in blocks(table.column("text")):
                 own, ends = shingle_sets(block, words)
                 hashes.append(own)
                 bounds.append(ends[1:] + bounds[-1][-1])
             hashes, bounds = np.concatenate(hashes), np.concatenate(bounds)
-            edges = np.flatnonzero(np.concatenate(([True], pivot[1:] != pivot[:-1], [True])))
+            edges = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
             smallest = np.empty_like(doc_id)
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 own = hashes[bounds[a] : bounds[b]]
@@ -175,12 +223,12 @@ def _links(regions: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
             linked = smallest != doc_id
             yield pa.RecordBatch.from_arrays([pa.array(smallest[linked]), pa.array(doc_id[linked])], ["a", "b"])
 
-    held = regions.groupBy("doc_id").agg(F.collect_list("pivot").alias("pivots"))
+    held = cells.groupBy("doc_id").agg(F.collect_list("cell").alias("cells"))
     return (
         docs.select("doc_id", "text")
         .join(held, "doc_id")
-        .mapInArrow(spread, "pivot long, doc_id long, text string")
-        .repartition("pivot")
-        .sortWithinPartitions("pivot", "doc_id")
+        .mapInArrow(spread, "cell long, doc_id long, text string")
+        .repartition("cell")
+        .sortWithinPartitions("cell", "doc_id")
         .mapInArrow(join, "a long, b long")
     )

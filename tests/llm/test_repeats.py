@@ -63,7 +63,8 @@ def test_every_copy_of_a_long_string_is_removed(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
-def test_similar_documents_form_components(docs):
+@pytest.mark.parametrize("slice_shingles", [2_000_000, 300])
+def test_similar_documents_form_components(docs, slice_shingles):
     sets = {}
     for r in docs.collect():
         words = (r.text or "").replace("O", "o").lower().encode().split()
@@ -76,7 +77,7 @@ def test_similar_documents_form_components(docs):
                 near[a].add(b)
     for _ in sets:
         label = {i: min([label[i], *(label[j] for j in near[i])]) for i in sets}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, slice_shingles=slice_shingles).collect()}
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
