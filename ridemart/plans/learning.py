@@ -32,7 +32,11 @@ def _start_epoch(fact: DataFrame) -> Column:
 
 
 def rider_features(fact: DataFrame) -> DataFrame:
-    """One row of riding-behaviour features per rider with at least one trip."""
+    """One row of riding-behaviour features per rider with at least one trip.
+
+    Stations and days are counted as sets, which stay small for any rider and,
+    unlike distinct counts, don't multiply the trips before the shuffle.
+    """
     hour = hour_of_epoch(_start_epoch(fact))
     weekday = F.weekday("start_at_date") < 5
     t = fact.select(
@@ -59,8 +63,8 @@ def rider_features(fact: DataFrame) -> DataFrame:
         _share(F.col("_type") == "electric_bike").alias("electric_share"),
         _share(F.col("_type") == "docked_bike").alias("docked_share"),
         _share(F.col("start_station_id") == F.col("end_station_id")).alias("round_trip_share"),
-        (F.count_distinct("start_station_id") / F.count(F.lit(1))).alias("station_variety"),
-        F.log1p(F.count_distinct("start_at_date")).alias("log_riding_days"),
+        (F.size(F.collect_set("start_station_id")) / F.count(F.lit(1))).alias("station_variety"),
+        F.log1p(F.size(F.collect_set("start_at_date"))).alias("log_riding_days"),
         F.coalesce(F.avg("rider_age_at_time"), F.lit(-1.0)).alias("mean_age"),
     )
     return feats
