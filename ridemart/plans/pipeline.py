@@ -16,12 +16,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.plans import model, quality, reports
 from ridemart.sources.exports import Exports
+from ridemart.sources.storage import ensure_checkpoint_dir
 from ridemart.sources.warehouse import Warehouse
 
 # Stored table names in run order.
@@ -220,10 +220,8 @@ def store_merged_trips(warehouse: Warehouse, delivery: DataFrame, riders: DataFr
 
 def store_quarantine(warehouse: Warehouse, trips: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:
     """Store clean trips as `trips_clean` and the rest, with reasons, as `trips_quarantine`."""
-    tagged = quality.quarantine_reason(trips, riders, stations).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        warehouse.replace(tagged.filter(F.col("reason").isNull()).drop("reason"), "trips_clean")
-        warehouse.replace(tagged.filter(F.col("reason").isNotNull()), "trips_quarantine")
-    finally:
-        tagged.unpersist()
+    ensure_checkpoint_dir(warehouse.spark)
+    tagged = quality.quarantine_reason(trips, riders, stations).checkpoint()
+    warehouse.replace(tagged.filter(F.col("reason").isNull()).drop("reason"), "trips_clean")
+    warehouse.replace(tagged.filter(F.col("reason").isNotNull()), "trips_quarantine")
     return warehouse.table("trips_quarantine")

@@ -8,9 +8,10 @@ a negative duration, dates outside the calendar and unknown riders.
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridemart import queries
-from ridemart.plans import reports
+from ridemart.plans import quality, reports
 from ridemart.plans.model import Star
 
 RIDERS = """1,Ana,Ruiz,"1 Main St, Apt 2",1990-06-15,2019-06-14,,True
@@ -159,3 +160,18 @@ def test_queries_take_csv_exports_with_cents(spark, star):
     cents = Star(star.exports, amount_type="decimal(14,2)")
     got = {r.payment_id: r.amount for r in queries.fact_payments(spark, cents).collect()}
     assert got[1] == Decimal("9.49") and got[5] == Decimal("-2.50") and got[6] is None and 8 not in got
+
+
+def test_quarantine_of_csv_exports(spark, star):
+    got = {r.trip_id: r.reason for r in queries.trip_quarantine(spark, star).collect()}
+    assert got == {"T5": "negative_duration", "T6": "unknown_station", "T7": "unknown_rider", "T8": "bad_ended_at"}
+
+
+def test_malformed_rider_ids_are_quarantined(star):
+    trips, riders, stations = star.exports.trips(), star.exports.riders(), star.exports.stations()
+    broken = F.lit("12x")
+    for given, reason in [
+        ((trips.withColumn("rider_id", broken), riders), "missing_rider"),
+        ((trips, riders.limit(1).withColumn("rider_id", broken)), "unknown_rider"),
+    ]:
+        assert {r.reason for r in quality.quarantine_reason(*given, stations).collect()} == {reason}
