@@ -121,7 +121,8 @@ def link_embeddings(vectors: DataFrame, limit: float = 0.98) -> DataFrame:
     kind = f"label {label}, id long, n long, unit binary, codes binary, buckets array<long>"
     placed = distinct.mapInArrow(hashed, kind).withColumn("size", F.length("unit")).checkpoint()
     spread = placed.select("label", "size", "id", F.explode("buckets").alias("bucket"))
-    parts = spread.groupBy("label", "size", "bucket").agg(F.ceil(F.count("*") / CELL).alias("parts"))
+    shared = spread.groupBy("label", "size", "bucket").agg(F.count("*").alias("held")).filter("held > 1")
+    parts = shared.withColumn("parts", F.ceil(F.col("held") / CELL)).drop("held")
     own = F.pmod(F.xxhash64("id"), F.col("parts"))
     cells = (
         placed.withColumn("bucket", F.explode("buckets"))
