@@ -22,8 +22,14 @@ from ridemart.sources.storage import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised; those without any letter go."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Documents whose language is recognised; those without any letter go.
+
+    Without a labelled text there is nothing to learn from, and every text with a letter stays.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike("\\p{L}"))
+    found = identify_languages(docs, model)
     return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
