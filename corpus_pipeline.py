@@ -17,6 +17,7 @@ from ridemart.llm.jaccard_join import similar_documents
 from ridemart.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from ridemart.llm.mixing import mix_sources
 from ridemart.llm.packing import pack_documents
+from ridemart.llm.spans import one_per_id
 from ridemart.llm.suffix_dedup import remove_repeated_strings
 from ridemart.sources.storage import checkpoint_root
 
@@ -34,9 +35,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    first = similar_documents(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The first document of each group of near duplicates.
+
+    Repeated rows become one, so each doc_id is unique from here on.
+    """
+    named = docs.filter("doc_id IS NOT NULL")
+    first = similar_documents(named).filter("doc_id = component_id").select("doc_id")
+    return one_per_id(docs).join(first, "doc_id", "left_semi").select(*docs.columns)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

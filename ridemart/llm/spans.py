@@ -7,10 +7,24 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that have a doc_id, each id once.
+
+    Repeated rows become one. Two different texts with one id can't be told
+    apart later, so they are an error and not a silent loss.
+    """
+    order = Window.partitionBy("doc_id").orderBy("text_hash")
+    rows = docs.filter("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
+    rows = rows.withColumn("hash_before", F.lag("text_hash").over(order))
+    clash = F.raise_error(F.concat(F.lit("different texts have the doc_id "), F.col("doc_id").cast("string")))
+    first = F.when(F.col("hash_before").isNull(), True).when(F.col("hash_before") == F.col("text_hash"), False)
+    return rows.filter(first.otherwise(clash.cast("boolean"))).select(*docs.columns)
+
+
 def with_spans(docs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     """Every document with its `rows` as a list, null without any; the length of its text bounds the list.
 
@@ -61,7 +75,7 @@ def in_batches(
 
 def rewrite_documents(
     docs: DataFrame,
-    spans: DataFrame,
+    windows_of: Callable[[DataFrame, int], DataFrame],
     window: int,
     rewrite: Callable[[bytes, np.ndarray, np.ndarray], tuple],
     fields: dict[str, pa.DataType],
@@ -69,7 +83,8 @@ def rewrite_documents(
 ) -> DataFrame:
     """Apply `rewrite(text, starts, ends)` to every document; nothing is marked where the ranges are empty.
 
-    `spans` has doc_id, first and last: runs of window starts to remove.
+    `windows_of(documents, window)` gives doc_id, first and last: runs of window
+    starts to remove. It sees each doc_id once.
     """
     nothing = np.zeros(0, dtype=np.int64)
 
@@ -93,4 +108,6 @@ def rewrite_documents(
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *fields])
 
-    return with_spans(docs, spans, "first", "last").mapInArrow(run, f"doc_id long, {schema}")
+    unique = one_per_id(docs.select("doc_id", "text"))
+    rows = with_spans(unique, windows_of(unique, window), "first", "last")
+    return rows.mapInArrow(run, f"doc_id long, {schema}")

@@ -12,3 +12,13 @@ def documents(spark, rows):
 def test_unlabelled_texts_with_a_letter_stay(spark):
     docs = documents(spark, [(1, "Some words"), (2, "été"), (3, "12 34"), (4, ""), (5, None)])
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def after_duplicates_and_strings(spark, rows):
+    docs = corpus_pipeline.one_of_each_group(spark, documents(spark, rows), "")
+    return sorted((r.doc_id or 0, r.text) for r in corpus_pipeline.without_repeated_strings(spark, docs, "").collect())
+
+
+def test_repeated_rows_keep_their_text_once(spark):
+    texts = [(k, " ".join(f"w{k}x{n}" for n in range(80))) for k in (1, 2)]
+    assert after_duplicates_and_strings(spark, [*texts, texts[0], texts[0]]) == texts

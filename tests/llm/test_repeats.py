@@ -63,6 +63,20 @@ def test_every_copy_of_a_long_string_is_removed(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
+@pytest.mark.parametrize("operator", [remove_repeated_phrases, remove_repeated_strings])
+def test_repeated_rows_count_as_one(spark, operator):
+    text = " ".join(f"w{n}" for n in range(90))
+    rows = operator(spark.createDataFrame([(1, text), (1, text), (2, None), (2, None)], "doc_id long, text string"), 20)
+    assert sorted((r.doc_id, r.n_removed) for r in rows.collect()) == [(1, 0), (2, 0)]
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_phrases, remove_repeated_strings])
+def test_different_texts_with_one_id_are_an_error(spark, operator):
+    docs = spark.createDataFrame([(1, "one"), (1, "two")], "doc_id long, text string")
+    with pytest.raises(Exception, match="different texts have the doc_id 1"):
+        operator(docs, 20).collect()
+
+
 @pytest.mark.parametrize("slice_shingles", [2_000_000, 300])
 def test_similar_documents_form_components(docs, slice_shingles):
     sets = {}
