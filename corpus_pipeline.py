@@ -37,18 +37,20 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near duplicates.
 
-    Repeated rows become one, so each doc_id is unique from here on.
+    Repeated rows become one, so each doc_id is unique from here on. Rows without a doc_id stay.
     """
     named = docs.filter("doc_id IS NOT NULL")
     first = similar_documents(named).filter("doc_id = component_id").select("doc_id")
-    return one_per_id(docs).join(first, "doc_id", "left_semi").select(*docs.columns)
+    kept = one_per_id(docs).join(first, "doc_id", "left_semi").select(*docs.columns)
+    return kept.unionByName(docs.filter("doc_id IS NULL"))
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, less the strings of 200 bytes that occur more than once."""
-    kept = remove_repeated_strings(docs, length=200, as_text=True).select("doc_id", F.col("kept").alias("text"))
+    """All documents, less the strings of 200 bytes that occur more than once; rows without a doc_id stay whole."""
+    kept = remove_repeated_strings(docs.filter("doc_id IS NOT NULL"), length=200, as_text=True).select("doc_id", F.col("kept").alias("text"))
     rest = docs.drop("text", "n_chars").join(kept, "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return rest.unionByName(docs.filter("doc_id IS NULL"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

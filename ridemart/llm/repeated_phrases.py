@@ -103,7 +103,8 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 20) -> DataFrame:
     """Drop every word covered by a window of `window` words that occurred before.
 
     `docs` has doc_id and text; further columns are ignored. Repeated rows count
-    as one and give one row; different texts with one doc_id are an error. "Before"
+    as one and give one row; different texts with one doc_id are an error. Rows
+    without a doc_id lose nothing and are not compared with others. "Before"
     means in a document with a smaller doc_id, or earlier in the same one, and
     is judged on the texts as given. Words are runs of anything but blanks, tabs
     and line ends, compared unchanged. Returns doc_id, n_words, n_removed and

@@ -84,7 +84,8 @@ def rewrite_documents(
     """Apply `rewrite(text, starts, ends)` to every document; nothing is marked where the ranges are empty.
 
     `windows_of(documents, window)` gives doc_id, first and last: runs of window
-    starts to remove. It sees each doc_id once.
+    starts to remove. It sees each doc_id once and no row without one; those
+    rows have no marks.
     """
     nothing = np.zeros(0, dtype=np.int64)
 
@@ -110,4 +111,5 @@ def rewrite_documents(
 
     unique = one_per_id(docs.select("doc_id", "text"))
     rows = with_spans(unique, windows_of(unique, window), "first", "last")
-    return rows.mapInArrow(run, f"doc_id long, {schema}")
+    unnamed = docs.filter("doc_id IS NULL").select("doc_id", "text")
+    return rows.unionByName(unnamed, allowMissingColumns=True).mapInArrow(run, f"doc_id long, {schema}")

@@ -132,7 +132,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, as_text: bool =
     """Drop every byte covered by a string of `length` bytes that starts anywhere else too.
 
     `docs` has doc_id and text; further columns are ignored. Repeated rows count
-    as one and give one row; different texts with one doc_id are an error. Texts are compared as UTF-8, never across documents, and judged as given: every copy
+    as one and give one row; different texts with one doc_id are an error. Rows
+    without a doc_id stay whole and are not compared with others. Texts are compared as UTF-8, never across documents, and judged as given: every copy
     goes, the first one too, and overlapping strings of one text count. Returns
     doc_id, n_bytes, n_removed, n_spans (maximal removed ranges) and kept, the
     bytes left; with `as_text` kept is a string without cut characters. A null

@@ -22,3 +22,8 @@ def after_duplicates_and_strings(spark, rows):
 def test_repeated_rows_keep_their_text_once(spark):
     texts = [(k, " ".join(f"w{k}x{n}" for n in range(80))) for k in (1, 2)]
     assert after_duplicates_and_strings(spark, [*texts, texts[0], texts[0]]) == texts
+
+
+def test_rows_without_an_id_stay_whole(spark):
+    text = " ".join(f"w{n}" for n in range(80))
+    assert after_duplicates_and_strings(spark, [(1, text), (None, text), (None, text)]) == [(0, text), (0, text), (1, text)]

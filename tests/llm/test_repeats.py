@@ -77,6 +77,13 @@ def test_different_texts_with_one_id_are_an_error(spark, operator):
         operator(docs, 20).collect()
 
 
+@pytest.mark.parametrize("operator", [remove_repeated_phrases, remove_repeated_strings])
+def test_rows_without_an_id_lose_nothing(spark, operator):
+    text = " ".join(f"w{n}" for n in range(90))
+    rows = operator(spark.createDataFrame([(1, text), (None, text), (None, text)], "doc_id long, text string"), 20)
+    assert sorted((r.doc_id or 0, r.n_removed) for r in rows.collect()) == [(0, 0), (0, 0), (1, 0)]
+
+
 @pytest.mark.parametrize("slice_shingles", [2_000_000, 300])
 def test_similar_documents_form_components(docs, slice_shingles):
     sets = {}
