@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from ridemart.llm.rolling import Block, Rolling, blocks, mix
 
+#: Stretches around one anchor that are compared within one task; more are cut into windows.
+CROWD = 5000
 STRETCHES = "anchor long, content long, doc_id long, first int, last int, place int, copies int"
 
 
@@ -103,13 +105,15 @@ def recurring_stretches(
     symbols: Callable[[Block], tuple[np.ndarray, np.ndarray]],
     window: int,
     gram: int,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Stretches of `docs` (doc_id, text) whose anchor occurs at least twice.
 
     Columns: anchor (hash), doc_id, first, last (window starts within the text),
     place (of the anchor), earlier: whether an equal stretch comes before,
-    copied: whether there is an equal stretch at all, and varied: whether the
-    anchor also occurs within other stretches, for the first of equal ones.
+    copied: whether there is an equal stretch at all, varied: whether the
+    anchor also occurs within other stretches, for the first of equal ones, and
+    crowded: whether there are more than `crowd` such stretches.
 
     Equal stretches are combined in each batch before the shuffle, so a passage
     that many documents share sends a row for each batch and not for each copy.
@@ -139,11 +143,60 @@ def recurring_stretches(
         .withColumn("earlier", F.expr("copies = 0 OR rank > 1"))
         .withColumn("copied", F.expr("copies = 0 OR equal > 1"))
         .withColumn("varied", F.expr("copies > 0 AND rank = 1 AND low <> high"))
+        .withColumn("stretches", F.sum(F.expr("int(copies > 0 AND rank = 1)")).over(anchor))
+        .withColumn("crowded", F.expr(f"varied AND stretches > {crowd}"))
         .filter("copied OR varied")
-        .select("anchor", "doc_id", "first", "last", "place", "earlier", "copied", "varied")
+        .select("anchor", "doc_id", "first", "last", "place", "earlier", "copied", "varied", "crowded")
     )
 
 
+def equal_windows(windows: list[np.ndarray], every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the first of each set of equal windows, and of the repeats; with `every` the first of several is one too.
+
+    `windows` are two hashes, doc_id and first. The first window has the smallest doc_id and start.
+    """
+    order = np.lexsort(windows[::-1])
+    one, two = (h[order] for h in windows[:2])
+    opens = np.ones(len(order), dtype=bool)
+    opens[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    alone = opens & np.append(opens[1:], True)[: len(opens)]
+    return order[opens], order[~alone if every else ~opens]
+
+
+def crowded_windows(
+    batch: pa.RecordBatch, symbols: Callable[[Block], tuple[np.ndarray, np.ndarray]], window: int, every: bool
+) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
+    """The windows of the crowded stretches of `batch` (doc_id, text, spans), by block.
+
+    Gives one of each set of equal windows as two hashes, doc_id and first, to be
+    compared with other blocks, and doc_id and first of those that are repeats
+    already. Windows spread over all tasks by hash, and one that is very common
+    sends a row for each block and not for each copy.
+    """
+    spans = batch.column("spans")
+    flat = spans.flatten()
+    crowded = np.flatnonzero(flat.field("crowded").to_numpy(zero_copy_only=False))
+    if not len(crowded):
+        return
+    sizes = np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    text = np.repeat(np.arange(len(batch)), sizes)[crowded]
+    first, last = (flat.field(c).to_numpy(zero_copy_only=False)[crowded].astype(np.int64) for c in ("first", "last"))
+    ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+    for block in blocks(batch.column("text")):
+        own = np.flatnonzero((text >= block.row) & (text < block.row + len(block)))
+        if not len(own):
+            continue
+        content, bounds = symbols(block)
+        count = last[own] - first[own] + 1
+        row = np.repeat(text[own], count)
+        start = np.arange(len(row)) + np.repeat(first[own] - np.cumsum(count) + count, count)
+        at = bounds[row - block.row] + start
+        hashes = [Rolling(s).grams(window)[at].view(np.int64) for s in (content, mix(content))]
+        windows = [*hashes, ids[row], start.astype(np.int32)]
+        one, repeats = equal_windows(windows, every)
+        yield [c[one] for c in windows], [c[repeats] for c in windows[2:]]
+
+
 def key_batches(batches: Iterator[pa.RecordBatch], key: str, size: int) -> Iterator[pa.Table]:
     """Tables of about `size` rows from batches sorted by `key`; the rows of a key stay together."""
     held: list[pa.RecordBatch] = []

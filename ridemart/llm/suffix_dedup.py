@@ -7,6 +7,8 @@ range-partitioned by their leading bytes, with splitters that Spark samples.
 Each bucket sorts the windows around its anchors by multikey quicksort; windows
 that are equal over their whole length end up side by side. Suffixes with the
 same leading bytes never span a boundary, as the splitters are whole leads.
+Anchors with too many surroundings for one bucket are compared by hashes of
+their windows instead, which spread over all buckets.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ridemart.llm.recurrence import byte_symbols, key_batches, recurring_stretches
+from ridemart.llm.recurrence import CROWD, byte_symbols, crowded_windows, equal_windows, key_batches, recurring_stretches
 from ridemart.llm.rolling import blocks
 from ridemart.llm.spans import in_batches, marked_documents, rewrite_documents, starts_of, union_of, with_spans
 
@@ -31,6 +33,7 @@ SUFFIX = {
     "first": pa.int32(),
     "last": pa.int32(),
     "context": pa.binary(),
+    "check": pa.int64(),
 }
 
 
@@ -81,20 +84,38 @@ def recurring_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray,
     return found
 
 
-def recurring_windows(docs: DataFrame, length: int) -> DataFrame:
+def recurring_windows(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     """(doc_id, first, last): runs of starts of `length`-byte strings that start elsewhere in `docs` too."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for doc_id, text, marked in marked_documents(batches):
             settled = marked.filter(marked.field("copied"))
             for first, end in zip(*union_of(*starts_of(settled), 1), strict=True):
-                yield b"%d" % doc_id, None, doc_id, first, end - 1, None
+                yield b"%d" % doc_id, None, doc_id, first, end - 1, None, None
             for s in marked.filter(marked.field("varied")).to_pylist():
-                lead = text[s["place"] : s["place"] + LEAD_BYTES]
-                yield lead, s["place"], doc_id, s["first"], s["last"], text[s["first"] : s["last"] + length]
+                if not s["crowded"]:
+                    lead = text[s["place"] : s["place"] + LEAD_BYTES]
+                    yield lead, s["place"], doc_id, s["first"], s["last"], text[s["first"] : s["last"] + length], None
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from in_batches(cut, SUFFIX)(iter([batch]))
+            for (key, check, doc_id, first), (again, at) in crowded_windows(batch, byte_symbols, length, every=True):
+                for lead, *columns in ((key, None, doc_id, first, first, None, check), (again, None, again, at, at, None, None)):
+                    lead = pa.Array.from_buffers(pa.binary(8), len(lead), [None, pa.py_buffer(lead)]).cast(pa.binary())
+                    kinds = list(SUFFIX.values())[1:]
+                    parts = [pa.nulls(len(lead), t) if c is None else pa.array(c, t) for c, t in zip(columns, kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays([lead, *parts], list(SUFFIX))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in key_batches(batches, "lead", BUCKET_SUFFIXES):
+            single = bucket.filter(pc.is_valid(bucket.column("check"))).combine_chunks()
+            if len(single):
+                key = pc.dictionary_encode(single.column("lead")).combine_chunks().indices.to_numpy()
+                windows = [key, *(single.column(c).to_numpy() for c in ("check", "doc_id", "first"))]
+                again = single.take(pa.array(equal_windows(windows, every=True)[1]))
+                yield from again.select(["doc_id", "first", "last"]).to_batches()
+            bucket = bucket.filter(pc.is_null(bucket.column("check")))
             settled = pc.is_null(bucket.column("context"))
             yield from bucket.filter(settled).select(["doc_id", "first", "last"]).to_batches()
             bucket = bucket.filter(pc.invert(settled)).combine_chunks()
@@ -116,12 +137,10 @@ def recurring_windows(docs: DataFrame, length: int) -> DataFrame:
             runs = doc_id[row[a]], (first[row[a]] + start[a]).astype(np.int32), (first[row[a]] + start[b]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in runs], ["doc_id", "first", "last"])
 
-    found = recurring_stretches(docs, byte_symbols, length, min(LEAD_BYTES, length))
+    found = recurring_stretches(docs, byte_symbols, length, min(LEAD_BYTES, length), crowd)
     return (
-        with_spans(docs, found, "place", "first", "last", "copied", "varied")
-        .mapInArrow(
-            in_batches(cut, SUFFIX), "lead binary, place int, doc_id long, first int, last int, context binary"
-        )
+        with_spans(docs, found, "place", "first", "last", "copied", "varied", "crowded")
+        .mapInArrow(cut_all, "lead binary, place int, doc_id long, first int, last int, context binary, check long")
         .repartitionByRange("lead")
         .sortWithinPartitions("lead")
         .mapInArrow(compare, "doc_id long, first int, last int")

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from ridemart.llm.jaccard_join import similar_documents
-from ridemart.llm.repeated_phrases import remove_repeated_phrases
-from ridemart.llm.suffix_dedup import recurring_suffixes, remove_repeated_strings
+from ridemart.llm.repeated_phrases import remove_repeated_phrases, repeated_windows
+from ridemart.llm.spans import union_of
+from ridemart.llm.suffix_dedup import recurring_suffixes, recurring_windows, remove_repeated_strings
 
 
 def made_up_texts(seed: int) -> list[str | None]:
@@ -63,6 +64,17 @@ def test_every_copy_of_a_long_string_is_removed(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
+@pytest.mark.parametrize(("windows_of", "window"), [(repeated_windows, 8), (recurring_windows, 60)])
+def test_crowded_anchors_give_the_same_windows(docs, windows_of, window):
+    def covered(crowd):
+        runs = defaultdict(list)
+        for r in windows_of(docs, window, crowd).collect():
+            runs[r.doc_id].append((r.first, r.last))
+        return {i: [x.tolist() for x in union_of(*np.array(r).T, 1)] for i, r in runs.items()}
+
+    assert covered(crowd=1) == covered(crowd=5000) != {}
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_phrases, remove_repeated_strings])
 def test_repeated_rows_count_as_one(spark, operator):
     text = " ".join(f"w{n}" for n in range(90))
