@@ -11,7 +11,7 @@ from ridemart.llm.embedding_links import link_embeddings
 from ridemart.llm.grading import fit_grades, grade_documents
 from ridemart.llm.imatch import compare_with_edits
 from ridemart.llm.language_id import identify_languages
-from ridemart.llm.licenses import license_notices
+from ridemart.llm.licenses import TEMPLATES, license_notices
 from ridemart.llm.mixing import mix_sources
 from ridemart.llm.packing import best_fit, pack_documents
 from tests.conftest import data_dir
@@ -70,6 +70,24 @@ def test_licence_notices_are_found_anywhere(spark):
     assert [(r.doc_id, r.license, r.dice, r.first_word) for r in got] == [(1, "MIT", 1.0, 2)]
 
 
+def test_licence_texts_and_headers_are_told_apart(spark):
+    header = """/* Copyright (C) 2020 Somebody
+     * This program is free software: you can redistribute it and/or modify
+     * it under the terms of the GNU General Public License as published by
+     * the Free Software Foundation, either version {} of the License, or
+     * (at your option) any later version. */ int main() {{ return 0; }}"""
+    grant = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files, to deal in the Software without restriction, including
+    the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+    Software, and to permit persons to whom the Software is furnished to do so"""
+    whole = {name: texts[-1] for name, texts in TEMPLATES.items() if isinstance(texts, tuple)}
+    texts = [("GPL-2.0", header.format(2)), ("GPL-3.0", header.format(3)), ("MIT", grant)]
+    texts += [(name, f"Copyright 2020 Somebody {text} And some more words.") for name, text in whole.items()]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in license_notices(docs).collect())
+    assert got == [(k, name) for k, (name, _) in enumerate(texts)]
+
+
 def test_languages_of_held_out_documents(spark):
     source = data_dir("odd")
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text", "lang")
