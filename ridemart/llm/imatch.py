@@ -5,7 +5,9 @@ terms say little and rare ones are often noise. It is dealt at random into
 subsets, and the distinct terms that a text has of each subset are hashed
 together. An exclusive-or of term hashes gives the same value for any order, so
 terms need no sorting. Texts that differ in a few terms still agree on the other
-subsets. All of it is built-in Spark functions.
+subsets. A long text has many terms of a large subset, and any edit changes one of
+them, so there are subsets of several sizes: the small ones have few terms of long
+texts, the large ones some terms of short texts. All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -14,33 +16,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_BREAKS = "[\\x20\\x09-\\x0D]+"
+#: Subsets of each size, and the parts into which the lexicon is dealt for each size: a subset is one part.
 SUBSETS = 32
+PARTS = (32, 256, 2048, 16384)
 
 
 def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), WORD_BREAKS)), "")
 
 
-def lexicon(docs: DataFrame, rarest: float, commonest: float, subsets: int = SUBSETS) -> DataFrame:
-    """(term, subset, code) of the terms that a share of rarest..commonest of all documents has.
+def lexicon(docs: DataFrame, rarest: float, commonest: float) -> DataFrame:
+    """(term, part0.., code) of the terms that a share of rarest..commonest of all documents has.
 
+    Shares of few documents are coarse: below 10,000 the upper bound is the root of
+    their number, so that small tables have a lexicon too. A term has a
+    part for each size of subset; only the first SUBSETS parts are used.
     A document has few distinct terms on average, m say, so the lexicon has at
     most m / rarest of them however many documents there are.
     """
     total = docs.count()
     counts = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    return counts.filter(F.col("n").between(rarest * total, commonest * total)).select(
-        "term", F.pmod(F.xxhash64("term"), F.lit(subsets)).cast("int").alias("subset"), F.hash("term").alias("code")
+    part = [F.pmod(F.xxhash64("term", F.lit(parts)), F.lit(parts)).cast("int") for parts in PARTS]
+    return counts.filter(F.col("n").between(rarest * total, max(commonest * total, total**0.5))).select(
+        "term", *(p.alias(f"part{k}") for k, p in enumerate(part)), F.hash("term").alias("code")
     )
 
 
-def fingerprints(texts: DataFrame, terms: DataFrame, subsets: int = SUBSETS) -> DataFrame:
+def fingerprints(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """(doc_id, version, codes): a hash for each subset; 0 where a text has no term of it.
 
     `texts` has doc_id, version and text. Texts without any term of the lexicon have no row.
     """
     found = texts.select("doc_id", "version", F.explode(_terms(F.col("text"))).alias("term"))
-    codes = [F.expr(f"coalesce(bit_xor(code) FILTER (WHERE subset = {k}), 0)") for k in range(subsets)]
+    codes = [
+        F.expr(f"coalesce(bit_xor(code) FILTER (WHERE part{size} = {k}), 0)") for size in range(len(PARTS)) for k in range(SUBSETS)
+    ]
     return found.join(F.broadcast(terms), "term").groupBy("doc_id", "version").agg(F.array(*codes).alias("codes"))
 
 
@@ -95,7 +105,7 @@ def compare_with_edits(docs: DataFrame, rarest: float = 0.002, commonest: float
     terms = lexicon(docs, rarest, commonest)
     codes = fingerprints(texts.select("doc_id", F.inline(versions)), terms).groupBy("doc_id")
     codes = codes.agg(*(F.max(F.when(F.col("version") == v, F.col("codes"))).alias(f"codes{v}") for v in (0, 1)))
-    whole = {c: F.array_repeat(F.hash(c), SUBSETS) for c in ("text", "edited")}
+    whole = {c: F.array_repeat(F.hash(c), SUBSETS * len(PARTS)) for c in ("text", "edited")}
     plain = texts.select(
         "doc_id",
         "next_id",

@@ -36,6 +36,16 @@ def test_fingerprints_follow_the_text(docs):
         assert 0 <= got[doc_id].near_edited <= 1 and 0 <= got[doc_id].near_next <= 1
 
 
+@pytest.mark.parametrize(("documents", "words"), [(60, 40), (400, 6000)])
+def test_edited_texts_stay_near_whatever_their_length(spark, documents, words):
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in draw.integers(0, words * documents // 3, words)) for _ in range(documents)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = compare_with_edits(docs).collect()
+    assert sum(r.near_edited > 0 for r in rows) >= 0.95 * documents
+    assert np.mean([r.near_edited for r in rows]) > 3 * np.mean([r.near_next for r in rows])
+
+
 def test_mixing_reads_all_and_repeats_small_sources_within_the_limit(docs):
     rows = mix_sources(docs, most_repeats=1.5, block=10).collect()
     assert {r.doc_id for r in rows} == set(range(302))
