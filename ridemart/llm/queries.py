@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of corpus tables.
 
 Each function takes a session and the folder that holds documents.parquet,
-embeddings.parquet, benchmark.parquet and labels.parquet, and covers whole tables.
+embeddings.parquet and labels.parquet, and covers whole tables.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemart.llm.clustering import cluster_vectors
 from ridemart.llm.embedding_links import link_embeddings
+from ridemart.llm.filter_audit import audit_filters, judge_documents
 from ridemart.llm.grading import fit_grades, grade_documents
 from ridemart.llm.imatch import compare_with_edits
 from ridemart.llm.jaccard_join import similar_documents
@@ -83,3 +85,25 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     labels = _table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
     return grade_documents(docs, fit_grades(docs.select("doc_id", "text").join(labels, "doc_id")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes in every order of them, per language, and what it costs in good and toxic texts."""
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(*(F.bool_or(c).alias(m) for m, c in marks.items()))
+    judged = judge_documents(_table(spark, folder, "documents")).join(labels, "doc_id", "left")
+    return audit_filters(judged.withColumn("part", F.coalesce("lang", F.lit(""))), "ABCDE", list(marks))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding after three rounds of k-means with 16 centroids, and how tight the clusters are."""
+    found, centroids = cluster_vectors(_table(spark, folder, "embeddings"), clusters=16, rounds=3, dimensions=64, scale=64)
+    found = found.checkpoint()
+    rows = [(k, ",".join(map(str, c))) for k, c in enumerate(centroids.tolist())]
+    names = spark.createDataFrame(rows, "cluster int, components string")
+    tight = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = tight.agg(F.sum("cluster_inertia")).first()[0]
+    each = tight.join(names, "cluster").withColumn("inertia", F.lit(total).cast("long"))
+    return found.join(F.broadcast(each), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256")
+    )
