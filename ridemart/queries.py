@@ -21,6 +21,7 @@ from ridemart.plans import (
     learning,
     pipeline,
     quality,
+    rebalancing,
     reports,
     rider_analytics,
     spend_analytics,
@@ -333,6 +334,11 @@ def station_cumulative_net_flow(spark: SparkSession, source_dir: str) -> DataFra
     return station_analytics.station_cumulative_net_flow(_star(spark, source_dir).fact_trips())
 
 
+def rebalancing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return rebalancing.rebalancing_plan(s.fact_trips(), s.dim_stations())
+
+
 def station_hour_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_analytics.station_hour_of_week(_star(spark, source_dir).trips_enriched())
 
