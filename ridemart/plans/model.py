@@ -321,8 +321,10 @@ class Star:
     _memo: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet", **kw) -> "Star":
-        return cls(Exports(spark, source_dir, fmt), **kw)
+    def from_dir(
+        cls, spark: SparkSession, source_dir: str, fmt: str = "parquet", multi_line: bool = True, **kw
+    ) -> "Star":
+        return cls(Exports(spark, source_dir, fmt, multi_line), **kw)
 
     @property
     def spark(self) -> SparkSession:

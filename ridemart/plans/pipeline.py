@@ -16,13 +16,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.plans import model, quality, reports
 from ridemart.sources.exports import Exports
 from ridemart.sources.storage import ensure_checkpoint_dir
-from ridemart.sources.warehouse import Warehouse
+from ridemart.sources.warehouse import Warehouse, is_part
 
 # Stored table names in run order.
 JOB_ORDER = (
@@ -150,6 +150,12 @@ class Rebuild:
         )
 
 
+def rebuilt_tables(warehouse: Warehouse, run_id: str) -> dict[str, DataFrame]:
+    """The tables that one run of the rebuild stored, whatever was stored since."""
+    stored = warehouse.latest(run_id)
+    return {name: warehouse.version(stored[name][0]) for name in JOB_ORDER}
+
+
 def rebuild(
     spark: SparkSession,
     source_dir: str,
@@ -157,17 +163,42 @@ def rebuild(
     run_id: str | None = None,
     after_job: Callable[[str], None] | None = None,
     fmt: str = "parquet",
+    multi_line: bool = True,
     **model_options: str,
 ) -> DataFrame:
     """Run (or, with a known `run_id`, resume) the full rebuild of a warehouse.
 
+    For CSV exports, `fmt="csv"`; `multi_line` is explained at `read_export`.
     `model_options` are `amount_type`, `calendar_begin` and `calendar_end`.
     """
     wh = warehouse or Warehouse(spark)
-    run = Rebuild(Exports(spark, source_dir, fmt), wh, run_id or uuid.uuid4().hex, **model_options)
+    run = Rebuild(Exports(spark, source_dir, fmt, multi_line), wh, run_id or uuid.uuid4().hex, **model_options)
     return run.run(after_job)
 
 
+# Columns that hold money and ride time, in facts and in reports.
+AMOUNTS = ("amount", "sum_amount")
+SECONDS = ("time_spent", "sum_time_spent")
+
+
+def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, money and seconds ridden of each stored table, to compare two loads of the same data.
+
+    Landing tables hold text only and have no totals, and neither have dimensions.
+    """
+    out = None
+    for name, rows in tables.items():
+        text = name.startswith("bronze_")
+        amount, seconds = (next((c for c in kind if c in rows.columns and not text), None) for kind in (AMOUNTS, SECONDS))
+        totals = rows.agg(
+            F.count("*").alias("row_count"),
+            (F.sum(amount) if amount else F.lit(None)).cast("decimal(38,2)").alias("total_amount"),
+            (F.sum(seconds) if seconds else F.lit(None)).cast("long").alias("total_seconds"),
+        ).select(F.lit(name).alias("table_name"), "*")
+        out = totals if out is None else out.unionByName(totals)
+    return out
+
+
 # ------------------------------------------------------- maintained facts
 
 
@@ -212,10 +243,29 @@ def merge_trip_delivery(stored_fact: DataFrame, delivery: DataFrame, riders: Dat
     return kept.select(*model.FACT_TRIPS_COLUMNS).unionByName(fresh.select(*model.FACT_TRIPS_COLUMNS))
 
 
-def store_merged_trips(warehouse: Warehouse, delivery: DataFrame, riders: DataFrame, run_id: str | None = None) -> int:
-    """Merge a delivery into the stored `fact_trips` table and store the result."""
-    merged = merge_trip_delivery(warehouse.table("fact_trips"), delivery, riders)
-    return warehouse.replace(merged, "fact_trips", run_id=run_id)
+def start_month() -> Column:
+    """The month in which a trip starts as one number (202407), null without a date: the parts of the stored fact."""
+    return F.year("start_at_date") * 100 + F.month("start_at_date")
+
+
+def store_merged_trips(warehouse: Warehouse, delivery: DataFrame, riders: DataFrame) -> list[int | None]:
+    """Merge a delivery into the stored `fact_trips`, writing only months whose trips change.
+
+    The stored ids find the rows that the delivery replaces, which may lie in other
+    months than the new ones. Returns the months written; a delivery that changes nothing
+    writes nothing. The first merge divides the table into months.
+    """
+    if warehouse.parts("fact_trips") is None:
+        warehouse.replace_parts(warehouse.table("fact_trips"), "fact_trips", start_month())
+    fresh = model.fact_trips(delivery, riders)
+    old = warehouse.table("fact_trips").join(delivery.select("trip_id").distinct(), "trip_id", "left_semi")
+    old = old.select(*model.FACT_TRIPS_COLUMNS)
+    differing = old.exceptAll(fresh).union(fresh.exceptAll(old))
+    months = [r[0] for r in differing.select(start_month()).distinct().collect()]
+    if months:
+        merged = merge_trip_delivery(warehouse.table_parts("fact_trips", months), delivery, riders)
+        warehouse.replace_parts(merged.filter(is_part(start_month(), months)), "fact_trips", start_month(), months)
+    return months
 
 
 def store_quarantine(warehouse: Warehouse, trips: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:

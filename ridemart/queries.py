@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.plans import (
+    corrections,
     learning,
     pipeline,
     quality,
@@ -388,6 +389,11 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.rebuild(spark, source_dir)
 
 
+def trip_corrections_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply delivered corrections to the stored trips and their reports; each month's figures before and after."""
+    return corrections.restate_trips(Warehouse(spark), _star(spark, source_dir))
+
+
 def fact_trips_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the trips fact partitioned by start year and month; rows per partition."""
     key = hashlib.sha1(source_dir.encode()).hexdigest()[:12]

@@ -1,9 +1,12 @@
-"""Readers for the four raw bike-share exports.
+"""Readers for the raw bike-share exports.
 
 An export is a headerless, comma-separated file (or a Parquet copy of one)
 whose columns are bound by position. CSV is read with a fixed all-text schema,
 so nothing is inferred and ragged rows still load; Parquet keeps its stored
 types (the integer ids), which later parsers accept as well as text.
+
+In CSV, a field with a comma, a quote or a line break stands in double quotes, and
+a quote inside it is doubled. An empty field is null; all other text keeps its blanks.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+_TRIP = ("trip_id", "rideable_type", "start_at", "ended_at", "start_station_id", "end_station_id", "rider_id")
 # Column names of each export, in file order.
 EXPORT_COLUMNS: dict[str, tuple[str, ...]] = {
     "payments": ("payment_id", "date", "amount", "rider_id"),
@@ -27,15 +31,9 @@ EXPORT_COLUMNS: dict[str, tuple[str, ...]] = {
         "is_member",
     ),
     "stations": ("station_id", "name", "latitude", "longitude"),
-    "trips": (
-        "trip_id",
-        "rideable_type",
-        "start_at",
-        "ended_at",
-        "start_station_id",
-        "end_station_id",
-        "rider_id",
-    ),
+    "trips": _TRIP,
+    # The log of trips that were delivered again, with corrections.
+    "trip_deliveries": ("record_id", "delivered_on", *_TRIP),
 }
 
 
@@ -50,23 +48,37 @@ def export_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_export(
-    spark: SparkSession, path: str, table: str, fmt: str = "parquet", sep: str = ","
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", sep: str = ",", multi_line: bool = True
 ) -> DataFrame:
-    """Read one export, naming its columns by position."""
+    """Read one export, naming its columns by position.
+
+    A CSV file whose texts may hold line breaks can only be read from its beginning,
+    by one task, and its rows must end with a line feed. Where no text has any,
+    `multi_line=False` lets Spark divide large files among tasks and takes any line end.
+    """
     names = EXPORT_COLUMNS[table]
     if fmt == "csv":
+        # Left to itself, Spark takes the first line break of a file for its line end, even inside quotes.
+        line_end = {"lineSep": "\n"} if multi_line else {}
         return (
             spark.read.schema(text_schema(table))
             .option("header", "false")
             .option("sep", sep)
             .option("mode", "PERMISSIVE")
-            .option("multiLine", "false")
+            .option("escape", '"')
+            .options(multiLine=multi_line, **line_end)
             .csv(path)
         )
     df = spark.read.format(fmt).load(path)
     return df.select(*[df[c].alias(n) for c, n in zip(df.columns, names)])
 
 
+def write_csv_export(rows: DataFrame, path: str, table: str) -> None:
+    """Write an export's rows as headerless CSV that `read_export` reads back unchanged, empty text as null."""
+    text = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.select(*EXPORT_COLUMNS[table]).write.options(**text).csv(path)
+
+
 def stream_export(spark: SparkSession, path: str, table: str, schema: StructType) -> DataFrame:
     """Read an export folder as a stream of delivered Parquet files."""
     df = spark.readStream.schema(schema).parquet(path)
@@ -76,11 +88,12 @@ def stream_export(spark: SparkSession, path: str, table: str, schema: StructType
 
 @dataclass
 class Exports:
-    """The four exports of one delivery folder, read lazily and once each."""
+    """The exports of one delivery folder, read lazily and once each."""
 
     spark: SparkSession
     source_dir: str
     fmt: str = "parquet"
+    multi_line: bool = True
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, table: str) -> str:
@@ -88,7 +101,9 @@ class Exports:
 
     def read(self, table: str) -> DataFrame:
         if table not in self._cache:
-            self._cache[table] = read_export(self.spark, self.path(table), table, self.fmt)
+            self._cache[table] = read_export(
+                self.spark, self.path(table), table, self.fmt, multi_line=self.multi_line
+            )
         return self._cache[table]
 
     def trips(self) -> DataFrame:

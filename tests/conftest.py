@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("trips", "riders", "payments", "stations")
+RAW_TABLES = ("trips", "riders", "payments", "stations", "trip_deliveries")
 
 
 def data_dir(sf: str) -> str:
