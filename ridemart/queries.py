@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from ridemart.plans import (
     corrections,
+    coverage,
     learning,
     pipeline,
     quality,
     rebalancing,
     reports,
     rider_analytics,
+    rider_scores,
     spend_analytics,
     station_analytics,
     trip_analytics,
@@ -137,6 +139,10 @@ def spend_vs_ride_time(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- data quality
 
 
+def report_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coverage.report_coverage(_star(spark, source_dir))
+
+
 def trips_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.trips_distinct(_star(spark, source_dir).exports.trips())
 
@@ -270,6 +276,11 @@ def rider_ride_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return rider_analytics.rider_ride_gaps(_star(spark, source_dir).fact_trips())
 
 
+def rider_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return rider_scores.rider_value_scores(s.typed_trips(), s.typed_payments(), s.dim_riders())
+
+
 def rider_churn_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     return rider_analytics.rider_churn_by_cohort(star.fact_trips(), star.dim_riders())

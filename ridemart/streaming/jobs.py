@@ -6,10 +6,8 @@ to a sink that tolerates a restart:
 
 * appends go to Spark's Parquet file sink, whose own log makes each batch's
   files visible exactly once;
-* aggregates that change over time are written with `foreachBatch` as an
-  upsert log: each micro-batch's changed rows land in the folder of its batch
-  id (rewritten whole if the batch is retried), and the current table is the
-  newest row per key across batches.
+* aggregates that change over time are written with `foreachBatch` to an
+  `UpsertLog`, whose table is the newest row of each key.
 
 `run_*` functions start the query, process everything available
 (`availableNow`), stop, and return the sink as a batch DataFrame. A restart
@@ -20,9 +18,9 @@ watermark, stateful jobs keep one state entry per key; for very many keys set
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ridemart.functions import (
     epoch_seconds,
@@ -34,6 +32,7 @@ from ridemart.functions import (
 )
 from ridemart.plans.model import ingest_trips
 from ridemart.sources.exports import EXPORT_COLUMNS, stream_export
+from ridemart.streaming.upserts import UpsertLog
 
 
 def export_schema(spark: SparkSession, path: str) -> StructType:
@@ -64,27 +63,6 @@ def _run(spark: SparkSession, writer, state_dir: str, state_partitions: int | No
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def _upsert_log_writer(log_dir: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a retried batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
-
-    return write_batch
-
-
-def read_upsert_log(spark: SparkSession, log_dir: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The current table of an upsert log: each key's row from its newest batch."""
-    try:
-        log = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(log_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    newest = log.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    return newest.select(*[f.name for f in schema.fields if f.name != "batch"])
-
-
 # ------------------------------------------------------------------ ingest
 
 
@@ -151,15 +129,15 @@ def run_station_departures(
     are dropped and old windows leave the state.
     """
     stream = stream_export(spark, source, "trips", export_schema(spark, source))
-    log_dir = f"{state_dir}/windows"
     agg = _departure_windows(stream, watermark)
+    log = UpsertLog(f"{state_dir}/windows", ["start_station_id", "window_start"], agg.schema)
     _run(
         spark,
-        agg.writeStream.outputMode("update").foreachBatch(_upsert_log_writer(log_dir)),
+        agg.writeStream.outputMode("update").foreachBatch(log.write_batch),
         state_dir,
         state_partitions or default_state_partitions(spark),
     )
-    return read_upsert_log(spark, log_dir, ["start_station_id", "window_start"], StructType(agg.schema.fields))
+    return log.table(spark)
 
 
 def run_rider_spend_totals(
@@ -167,7 +145,6 @@ def run_rider_spend_totals(
 ) -> DataFrame:
     """Per-rider payment count, total and latest date, upserted as payments arrive."""
     stream = stream_export(spark, source, "payments", export_schema(spark, source))
-    log_dir = f"{state_dir}/totals"
     rid = parse_int(F.col("rider_id"), stream.schema["rider_id"].dataType)
     totals = (
         stream.select(
@@ -183,10 +160,11 @@ def run_rider_spend_totals(
             F.max("date").alias("last_date"),
         )
     )
+    log = UpsertLog(f"{state_dir}/totals", ["rider_id"], totals.schema)
     _run(
         spark,
-        totals.writeStream.outputMode("update").foreachBatch(_upsert_log_writer(log_dir)),
+        totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
         state_dir,
         state_partitions or default_state_partitions(spark),
     )
-    return read_upsert_log(spark, log_dir, ["rider_id"], StructType(totals.schema.fields))
+    return log.table(spark)
