@@ -6,7 +6,9 @@ of every region. Pivots are therefore elected where documents meet: a document
 signs runs of consecutive shingles among the smallest hashes of its set, and the
 smallest document with a signature is a pivot of the others. A region holds the
 documents that elected its pivot; one that lies between pivots is copied to each.
-Inside a region, distances to the pivot and the triangle inequality rule out most
+Inside a region, documents that share none of their rarest shingles can't be linked,
+so that texts with nothing but a common phrase part at once. Among those that are
+left together, distances to the pivot and the triangle inequality rule out most
 pairs, documents not linked to the pivot become pivots in turn, and every pair
 that is left is compared on whole sets.
 
@@ -57,23 +59,72 @@ def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(text[new], np.arange(len(block) + 1))
 
 
-def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, signature): single hashes of small sets, runs of hashes of all but the smallest."""
+def signatures(
+    hashes: np.ndarray, bounds: np.ndarray, percent: int = 80, signed_hashes: int | None = SIGNED_HASHES
+) -> tuple[np.ndarray, np.ndarray]:
+    """(text, signature): single hashes of small sets, runs of hashes of all but the smallest.
+
+    Runs lie among the `signed_hashes` smallest hashes of a set. Without that limit there
+    are enough of them that sets of the given similarity always share one: of n hashes,
+    at most d = n * (100 - percent) / percent are in one set only. They part the common ones
+    into at most d + 1 groups, so one of the first 2 * d + 3 common hashes begins a
+    run, and those lie among the smallest 3 * d + 3 hashes of either set.
+    """
     sizes = np.diff(bounds)
+    first = 3 * sizes * (100 - percent) // percent + RUN + 3 if signed_hashes is None else signed_hashes
+    first = np.minimum(sizes, first)
     text = np.repeat(np.arange(len(sizes)), sizes)
     rank = np.arange(len(text)) - bounds[text]
     single = np.flatnonzero(sizes[text] <= SMALL_SET)
-    run = np.flatnonzero((sizes[text] >= SMALL_SET * 3 // 4) & (rank < np.minimum(sizes[text], SIGNED_HASHES) - RUN + 1))
+    run = np.flatnonzero((sizes[text] >= SMALL_SET * 3 // 4) & (rank < first[text] - RUN + 1))
     signed = hashes[run]
     for k in range(1, RUN):
         signed = mix(signed) + hashes[run + k]
     return np.concatenate((text[single], text[run])), np.concatenate((hashes[single], signed))
 
 
+def neighbourhoods(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each document of a region; linked documents have the same.
+
+    Two sets that are similar enough share one of their rarest shingles: of n, all but
+    `percent` hundredths and one more, by the number of documents that have them.
+    """
+    codes = np.unique(hashes, return_inverse=True)[1]
+    often, sizes = np.bincount(codes), np.diff(bounds)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((codes, often[codes], text))
+    rare = np.arange(len(text)) - bounds[text] <= (sizes * (100 - percent) // 100)[text]
+    text, codes = text[rare], codes[order][rare]
+    number = np.arange(len(sizes))
+    while True:
+        least = np.full(len(often), len(sizes))
+        np.minimum.at(least, codes, number[text])
+        lower = number.copy()
+        np.minimum.at(lower, text, least[codes])
+        lower = lower[lower]
+        if (lower == number).all():
+            return number
+        number = lower
+
+
 def linked_in_region(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
-    """For each document the smallest one it is connected to by links within the region.
+    """For each document the smallest one it is connected to by links within the region; ids ascend."""
+    smallest, number, sizes = ids.copy(), neighbourhoods(hashes, bounds, percent), np.diff(bounds)
+    order = np.argsort(number, kind="stable")
+    edges = np.flatnonzero(np.diff(number[order], prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        if b - a > 1:
+            near = order[a:b]
+            ends = np.concatenate(([0], np.cumsum(sizes[near])))
+            at = np.repeat(bounds[near] - ends[:-1], sizes[near]) + np.arange(ends[-1])
+            smallest[near] = linked_to_pivots(ids[near], hashes[at], ends, percent)
+    return smallest
+
+
+def linked_to_pivots(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+    """For each document the smallest one it is connected to, by comparing pivots with all others.
 
-    Documents come in ascending order of id; the first is the pivot.
+    Documents come in ascending order of id; the first is the first pivot.
     """
     sizes = np.diff(bounds)
     terms, codes = np.unique(hashes, return_inverse=True)
@@ -107,7 +158,11 @@ def linked_in_region(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, pe
 
 
 def similar_documents(
-    docs: DataFrame, words: int = 5, percent: int = 80, slice_shingles: int = SLICE_SHINGLES
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    slice_shingles: int = SLICE_SHINGLES,
+    signed_hashes: int | None = SIGNED_HASHES,
 ) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least `percent` hundredths.
 
@@ -117,16 +172,20 @@ def similar_documents(
     n_shingles and component_id, the smallest doc_id reachable by links. A null
     text, or one without words, has an empty set and is linked with nothing. The
     chance to miss a pair that is just similar enough is below one in 10**9, and
-    zero for sets of up to 64 shingles. `slice_shingles` bounds what a task
-    compares at once and has no influence on the result.
+    zero for sets of up to 64 shingles. With `signed_hashes=None` it is zero for all, and
+    long documents have signatures in proportion to their length. `percent` must be
+    75 or more. `slice_shingles` bounds what a task compares at once and has no
+    influence on the result.
     """
+    if percent < 75:
+        raise ValueError("signatures find only sets with a similarity of 75 hundredths or more")
     ensure_checkpoint_dir(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 hashes, bounds = shingle_sets(block, words)
-                text, signed = signatures(hashes, bounds)
+                text, signed = signatures(hashes, bounds, percent, signed_hashes)
                 order = np.argsort(text, kind="stable")
                 offsets = np.searchsorted(text[order], np.arange(len(block) + 1)).astype(np.int32)
                 sums = [np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt))))) for salt in (0, 1)]

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ridemart.llm.jaccard_join import similar_documents
+from ridemart.llm.jaccard_join import signatures, similar_documents
 from ridemart.llm.repeated_phrases import remove_repeated_phrases, repeated_windows
 from ridemart.llm.spans import union_of
 from ridemart.llm.suffix_dedup import recurring_suffixes, recurring_windows, remove_repeated_strings
@@ -96,8 +96,8 @@ def test_rows_without_an_id_lose_nothing(spark, operator):
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows.collect()) == [(0, 0), (0, 0), (1, 0)]
 
 
-@pytest.mark.parametrize("slice_shingles", [2_000_000, 300])
-def test_similar_documents_form_components(docs, slice_shingles):
+@pytest.mark.parametrize(("slice_shingles", "signed"), [(2_000_000, 64), (300, 64), (2_000_000, None)])
+def test_similar_documents_form_components(docs, slice_shingles, signed):
     sets = {}
     for r in docs.collect():
         words = (r.text or "").replace("O", "o").lower().encode().split()
@@ -110,10 +110,36 @@ def test_similar_documents_form_components(docs, slice_shingles):
                 near[a].add(b)
     for _ in sets:
         label = {i: min([label[i], *(label[j] for j in near[i])]) for i in sets}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, slice_shingles=slice_shingles).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 5, 80, slice_shingles, signed).collect()}
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_signatures_without_a_limit_miss_no_similar_sets():
+    draw = np.random.default_rng(8)
+    for size in (15, 16, 21, 65, 66, 100, 401):
+        common = size - size // 9
+        # The hashes that only one set has come first, where they do most harm.
+        own = [draw.choice(size, size - common, replace=False) for _ in range(2)]
+        shared = size + np.sort(draw.choice(10**6, common, replace=False))
+        sets = [np.unique(np.concatenate((x + k * 0.5, shared))) * 2 for k, x in enumerate(own)]
+        hashes = np.concatenate(sets).astype(np.uint64)
+        text, signed = signatures(hashes, np.array([0, len(sets[0]), len(hashes)]), 80, None)
+        assert set(signed[text == 0]) & set(signed[text == 1])
+
+
+def test_many_short_texts_with_one_phrase_part_at_once(spark):
+    draw = np.random.default_rng(9)
+    words = draw.integers(0, 10**9, (40_000, 14)).astype(str)
+    words[1::100] = words[::100]
+    words[1::100, 0] = "edited"
+    rows = [(k, f"one phrase that all share {' '.join(w)}") for k, w in enumerate(words)]
+    linked = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id <> component_id")
+    assert {(r.doc_id, r.component_id) for r in linked.collect()} == set()
+    closer = [(k, f"{' '.join(w)} one phrase that all share") for k, w in enumerate(words)]
+    linked = similar_documents(spark.createDataFrame(closer, "doc_id long, text string")).filter("doc_id <> component_id")
+    assert {(r.doc_id, r.component_id) for r in linked.collect()} == {(k + 1, k) for k in range(0, 40_000, 100)}
+
+
 def test_empty_tables_give_no_rows(docs):
     for operator in (remove_repeated_phrases, remove_repeated_strings, similar_documents):
         assert operator(docs.limit(0)).count() == 0
