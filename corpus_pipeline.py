@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.llm.jaccard_join import similar_documents
@@ -22,16 +22,27 @@ from ridemart.llm.suffix_dedup import remove_repeated_strings
 from ridemart.sources.storage import checkpoint_root
 
 
+def _apart(docs: DataFrame, *needed: str) -> tuple[DataFrame, list[Column]]:
+    """`docs` with all but the needed columns in one, where columns that an operator adds can't replace them.
+
+    Also returns what selects the columns of `docs` again.
+    """
+    rest = [c for c in docs.columns if c not in needed]
+    together = F.struct(*rest) if rest else F.lit(0)
+    return docs.select(*needed, together.alias("rest")), [F.col(c if c in needed else f"rest.`{c}`") for c in docs.columns]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; those without any letter go.
 
-    Without a labelled text there is nothing to learn from, and every text with a letter stays.
+    Texts labelled as unknown teach nothing. Without any other label there is
+    nothing to learn from, and every text with a letter stays.
     """
-    model = fit_languages(docs)
+    model = fit_languages(docs.filter(F.col("lang") != UNKNOWN))
     if model is None:
         return docs.filter(F.col("text").rlike("\\p{L}"))
-    found = identify_languages(docs, model)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    rows, columns = _apart(docs, "text")
+    return identify_languages(rows, model).filter(F.col("lang_pred") != UNKNOWN).select(*columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,14 +59,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, less the strings of 200 bytes that occur more than once; rows without a doc_id stay whole."""
     kept = remove_repeated_strings(docs.filter("doc_id IS NOT NULL"), length=200, as_text=True).select("doc_id", F.col("kept").alias("text"))
-    rest = docs.drop("text", "n_chars").join(kept, "doc_id")
-    rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
-    return rest.unionByName(docs.filter("doc_id IS NULL"))
+    rest = docs.drop("text").join(kept, "doc_id")
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rest.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, those of small sources up to twice."""
-    return mix_sources(docs, most_repeats=2.0).select(*docs.columns)
+    rows, columns = _apart(docs, "doc_id", "text", "source")
+    return mix_sources(rows, most_repeats=2.0).select(*columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
