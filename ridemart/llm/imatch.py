@@ -19,6 +19,7 @@ WORD_BREAKS = "[\\x20\\x09-\\x0D]+"
 #: Subsets of each size, and the parts into which the lexicon is dealt for each size: a subset is one part.
 SUBSETS = 32
 PARTS = (32, 256, 2048, 16384)
+FEW = 5
 
 
 def _terms(text: Column) -> Column:
@@ -28,16 +29,16 @@ def _terms(text: Column) -> Column:
 def lexicon(docs: DataFrame, rarest: float, commonest: float) -> DataFrame:
     """(term, part0.., code) of the terms that a share of rarest..commonest of all documents has.
 
-    Shares of few documents are coarse: below 10,000 the upper bound is the root of
-    their number, so that small tables have a lexicon too. A term has a
-    part for each size of subset; only the first SUBSETS parts are used.
+    The upper bound is a share and FEW documents more, since a share of a small
+    table can be less than one document. A term has a part for each size of subset;
+    only the first SUBSETS parts are used.
     A document has few distinct terms on average, m say, so the lexicon has at
     most m / rarest of them however many documents there are.
     """
     total = docs.count()
     counts = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     part = [F.pmod(F.xxhash64("term", F.lit(parts)), F.lit(parts)).cast("int") for parts in PARTS]
-    return counts.filter(F.col("n").between(rarest * total, max(commonest * total, total**0.5))).select(
+    return counts.filter(F.col("n").between(rarest * total, commonest * total + FEW)).select(
         "term", *(p.alias(f"part{k}") for k, p in enumerate(part)), F.hash("term").alias("code")
     )
 
@@ -69,7 +70,8 @@ def with_next(docs: DataFrame, block: int = 1000) -> DataFrame:
     """`docs` (doc_id, text) with next_id and next_text of the next larger doc_id; the largest gets the smallest.
 
     Ids are cut into ranges of about `block` documents. Each range is sorted on
-    its own and ends with a copy of the document that opens the next one.
+    its own and ends with a copy of the document that opens the next one. Of rows with
+    one doc_id the first text in order stays.
     """
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     width = max(1, (high - low + 1) * block // n) if n else 1
@@ -79,8 +81,10 @@ def with_next(docs: DataFrame, block: int = 1000) -> DataFrame:
     following = ranges.select("range", F.coalesce(F.lead("range").over(along), F.min("range").over(Window.partitionBy())).alias("then"))
     tails = following.join(opening.withColumnRenamed("range", "then"), "then")
     tails = tails.select("range", "opening.*", F.lit(1).alias("tail"))
-    order = Window.partitionBy("range").orderBy("tail", "doc_id")
+    order = Window.partitionBy("range").orderBy("tail", "doc_id", "text")
     rows = docs.withColumn("tail", F.lit(0)).unionByName(tails)
+    repeated = (F.lag("tail").over(order) == F.col("tail")) & (F.lag("doc_id").over(order) == F.col("doc_id"))
+    rows = rows.withColumn("repeated", F.coalesce(repeated, F.lit(False))).filter("NOT repeated")
     rows = rows.withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order))
     return rows.filter("tail = 0").select("doc_id", "text", "next_id", "next_text")
 
@@ -88,13 +92,14 @@ def with_next(docs: DataFrame, block: int = 1000) -> DataFrame:
 def compare_with_edits(docs: DataFrame, rarest: float = 0.002, commonest: float = 0.01) -> DataFrame:
     """Fingerprint every document and an edited copy, and say how like they are.
 
-    `docs` has doc_id (unique) and text. The edit replaces the last half of the
+    `docs` has doc_id and text. Repeated rows count once, and rows without a doc_id
+    are left out. The edit replaces the last half of the
     characters, rounded down, with the first as many of the next document.
     Returns doc_id, n_chars, edited, fingerprint, edited_fingerprint,
     near_edited and near_next. A null text is empty. A text without a term of
     the lexicon gets a hash of the whole text for every subset.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     kept = F.expr("substring(text, 1, length(text) - int(floor(length(text) / 2)))")
     edited = F.concat(kept, F.substring("next_text", F.lit(1), half))

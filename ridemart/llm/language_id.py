@@ -31,6 +31,8 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 FEATURES = 4096
+#: Texts whose frequencies are held at once.
+TEXTS = 500
 GRAM = 3
 
 
@@ -103,20 +105,29 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, families: dict[str, str] = FAMILIES, per_language: int = 1000) -> LanguageModel | None:
-    """Learn from `labelled` (doc_id, text, lang): at most `per_language` texts of each language, drawn by hash."""
+    """Learn from `labelled` (doc_id, text, lang): at most `per_language` texts of each language, drawn by hash.
+
+    A language's texts are first thinned to about twice as many as are drawn, where
+    they are read, so that only these move and are put in order.
+    """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), most=TEXTS):
                 rows = [row.astype(np.float16).tobytes() for row in trigram_frequencies(block)]
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(block.row, len(block)), pa.array(rows)], ["lang", "row"])
 
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").withColumn("draw", draw)
-    drawn = labelled.select("doc_id", "text").join(ids.filter(F.col("draw") <= per_language), "doc_id")
-    sample = drawn.select("text", "lang").mapInArrow(features, "lang string, row binary").collect()
-    if not sample:
+    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    shares = [(lang, min(1.0, (2.0 * per_language + 100) / n)) for lang, n in counts.items()]
+    if not shares:
         return None
+    shares = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
+    place = F.xxhash64("doc_id")
+    near = known.join(F.broadcast(shares), "lang").filter(F.pmod(place, F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    drawn = near.withColumn("draw", draw).filter(F.col("draw") <= per_language)
+    sample = drawn.select("text", "lang").mapInArrow(features, "lang string, row binary").collect()
     rows = np.frombuffer(b"".join(r.row for r in sample), dtype=np.float16).reshape(-1, FEATURES).astype(np.float32)
     labels = np.array([r.lang for r in sample], dtype=object)
     family = np.array([families.get(x, x) for x in labels], dtype=object)
@@ -135,7 +146,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), most=TEXTS):
                 part = batch.slice(block.row, len(block))
                 language, score = np.full(len(part), UNKNOWN, dtype=object), np.zeros(len(part))
                 known = np.flatnonzero(part.column("letters").to_numpy(zero_copy_only=False))

@@ -108,8 +108,8 @@ class Words:
         return Rolling(block.byte_symbols()).of(self.first, self.end)
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Blocks of at most `size` bytes, or of one longer text; a null text is empty."""
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES, most: int | None = None) -> Iterator[Block]:
+    """Blocks of at most `size` bytes and `most` texts, or of one longer text; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -122,6 +122,6 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     row = 0
     while row < len(texts):
         stop = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
-        stop = min(max(stop, row + 1), len(texts))
+        stop = min(max(stop, row + 1), row + (most or len(texts)), len(texts))
         yield Block(row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row])
         row = stop

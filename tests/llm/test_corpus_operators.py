@@ -1,5 +1,6 @@
 """Fingerprints, mixing, packing, licences, languages, grades and embedding links."""
 
+import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -36,6 +37,20 @@ def test_fingerprints_follow_the_text(docs):
         assert 0 <= got[doc_id].near_edited <= 1 and 0 <= got[doc_id].near_next <= 1
 
 
+def test_edits_of_repeated_and_unnamed_rows(spark):
+    texts = {1: "one two three", 2: "Straße", 5: None, 9: "nine"}
+    rows = [*texts.items(), (1, texts[1]), (1, texts[1]), (9, "nine"), (None, "lost")]
+    got = {r.doc_id: r for r in compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(got) == len(texts)
+    ids = sorted(texts)
+    for k, doc_id in enumerate(ids):
+        text, following = texts[doc_id] or "", texts[ids[(k + 1) % len(ids)]] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        assert got[doc_id].n_chars == len(text)
+        assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
 @pytest.mark.parametrize(("documents", "words"), [(60, 40), (400, 6000)])
 def test_edited_texts_stay_near_whatever_their_length(spark, documents, words):
     draw = np.random.default_rng(5)
