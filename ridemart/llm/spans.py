@@ -18,11 +18,15 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     apart later, so they are an error and not a silent loss.
     """
     order = Window.partitionBy("doc_id").orderBy("text_hash")
-    rows = docs.filter("doc_id IS NOT NULL").select("doc_id", F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"))
+    # doc_id stays a column of its own, so that later joins on it need no new shuffle.
+    rest = F.struct(*(c for c in docs.columns if c != "doc_id")).alias("rest")
+    rows = docs.filter("doc_id IS NOT NULL").select("doc_id", rest, F.xxhash64("text").alias("text_hash"))
     rows = rows.withColumn("hash_before", F.lag("text_hash").over(order))
     clash = F.raise_error(F.concat(F.lit("different texts have the doc_id "), F.col("doc_id").cast("string")))
     first = F.when(F.col("hash_before").isNull(), True).when(F.col("hash_before") == F.col("text_hash"), False)
-    return rows.filter(first.otherwise(clash.cast("boolean"))).select("row.*")
+    return rows.filter(first.otherwise(clash.cast("boolean"))).select(
+        *(F.col(c if c == "doc_id" else f"rest.`{c}`") for c in docs.columns)
+    )
 
 
 def with_spans(docs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
