@@ -6,9 +6,10 @@ stands for it, in place of all rows that the trips export has under its id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemart.functions import epoch_seconds, parse_date, parse_local_timestamp
 from ridemart.plans import model, reports
 from ridemart.plans.model import Star
 from ridemart.plans.pipeline import start_month
@@ -72,3 +73,37 @@ def restate_trips(warehouse: Warehouse, star: Star) -> DataFrame:
     for name, report in trip_reports(star, stored).items():
         warehouse.replace_changed(report, name)
     return months_before_and_after(star.fact_trips(), stored)
+
+
+def ride_figures_as_known(deliveries: DataFrame) -> DataFrame:
+    """Trips and seconds ridden per month of the start, as the records delivered by each month's end had them.
+
+    A trip counts with its newest record at that time, whoever rode. Each record adds to
+    its month from the end of the month of its delivery on, and is taken out again when
+    a newer one comes, so that every record is counted twice at most, however
+    many month ends there are. Returns as_of, year, month, trips and seconds.
+    """
+    day = parse_date("delivered_on")
+    start, end = (epoch_seconds(parse_local_timestamp(c)) for c in ("start_at", "ended_at"))
+    began = F.to_date(parse_local_timestamp("start_at"))
+    record = F.struct(F.year(began).alias("year"), F.month(began).alias("month"), (end - start).alias("seconds"))
+    dated = deliveries.withColumn("as_of", F.last_day(day)).filter("as_of IS NOT NULL")
+    newest = dated.groupBy("trip_id", "as_of").agg(F.max_by(record, F.struct(day, "record_id")).alias("r"))
+    replaced = F.lead("as_of").over(Window.partitionBy("trip_id").orderBy("as_of"))
+    changes = newest.withColumn("replaced", replaced).select(
+        "r.*", F.inline(F.array(*(F.struct(F.col(c).alias("as_of"), F.lit(n).alias("sign")) for c, n in (("as_of", 1), ("replaced", -1)))))
+    )
+    measured = F.when(F.col("seconds").isNotNull(), F.col("sign"))
+    summed = changes.filter("as_of IS NOT NULL AND year IS NOT NULL").groupBy("year", "month", "as_of").agg(
+        F.sum("sign").alias("trips"),
+        F.coalesce(F.sum(measured), F.lit(0)).alias("measured"),
+        F.coalesce(F.sum(F.col("seconds") * F.col("sign")), F.lit(0)).alias("seconds"),
+    )
+    # Month ends without a change of a month's figures get a row too.
+    last = dated.agg(F.max("as_of")).first()[0]
+    ends = F.transform(F.expr("sequence(trunc(first, 'MM'), trunc(last, 'MM'), interval 1 month)"), F.last_day)
+    months = summed.groupBy("year", "month").agg(F.min("as_of").alias("first")).withColumn("last", F.lit(last).cast("date"))
+    every = months.select("year", "month", F.explode(ends).alias("as_of")).join(summed, ["year", "month", "as_of"], "left")
+    so_far = Window.partitionBy("year", "month").orderBy("as_of")
+    known = every.select("as_of", "year", "month", *(F.sum(c).over(so_far).alias(c) for c in ("trips", "measured", "seconds")))
+    return known.filter("trips > 0").select("as_of", "year", "month", "trips", F.when(F.col("measured") > 0, F.col("seconds")).alias("seconds"))

@@ -27,8 +27,10 @@ from ridemart.plans import (
     reports,
     rider_analytics,
     rider_scores,
+    shared_accounts,
     spend_analytics,
     station_analytics,
+    station_revenue,
     trip_analytics,
 )
 from ridemart.plans.model import Star
@@ -143,6 +145,10 @@ def report_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.report_coverage(_star(spark, source_dir))
 
 
+def ride_figures_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    return corrections.ride_figures_as_known(_star(spark, source_dir).exports.read("trip_deliveries"))
+
+
 def trips_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.trips_distinct(_star(spark, source_dir).exports.trips())
 
@@ -281,6 +287,11 @@ def rider_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return rider_scores.rider_value_scores(s.typed_trips(), s.typed_payments(), s.dim_riders())
 
 
+def rider_overlapping_rides(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return shared_accounts.rider_overlapping_rides(s.typed_trips(), s.dim_riders())
+
+
 def rider_churn_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     return rider_analytics.rider_churn_by_cohort(star.fact_trips(), star.dim_riders())
@@ -346,6 +357,10 @@ def station_cumulative_net_flow(spark: SparkSession, source_dir: str) -> DataFra
     return station_analytics.station_cumulative_net_flow(_star(spark, source_dir).fact_trips())
 
 
+def spend_by_start_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_revenue.spend_by_start_station(_star(spark, source_dir))
+
+
 def rebalancing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
     return rebalancing.rebalancing_plan(s.fact_trips(), s.dim_stations())
