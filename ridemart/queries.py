@@ -21,6 +21,7 @@ from ridemart.plans import (
     corrections,
     coverage,
     learning,
+    open_data,
     pipeline,
     quality,
     rebalancing,
@@ -149,6 +150,10 @@ def ride_figures_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
     return corrections.ride_figures_as_known(_star(spark, source_dir).exports.read("trip_deliveries"))
 
 
+def trips_open_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    return open_data.trips_open_data(_star(spark, source_dir).fact_trips())
+
+
 def trips_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.trips_distinct(_star(spark, source_dir).exports.trips())
 
