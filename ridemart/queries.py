@@ -38,6 +38,7 @@ from ridemart.plans.model import Star
 from ridemart.sources.storage import state_folder
 from ridemart.sources.warehouse import Warehouse
 from ridemart.streaming import jobs as stream_jobs
+from ridemart.streaming.warehouse import update_warehouse
 
 
 def _star(spark: SparkSession, source_dir: str | Star) -> Star:
@@ -456,6 +457,11 @@ def stream_ingest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return landed
 
 
+def stream_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land new deliveries of all exports and bring the seventeen tables up to date."""
+    return update_warehouse(spark, source_dir, state_folder(spark, "warehouse", source_dir), Warehouse(spark))
+
+
 def stream_trip_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _stream_source(source_dir, "trips")
     return stream_jobs.run_trip_dedup(spark, src, state_folder(spark, "trip_dedup", src))

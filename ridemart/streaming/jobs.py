@@ -40,7 +40,7 @@ def export_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
 
-def _run(spark: SparkSession, writer, state_dir: str, state_partitions: int | None = None) -> None:
+def run_stream(spark: SparkSession, writer, state_dir: str, state_partitions: int | None = None) -> None:
     """Process everything available, then stop.
 
     A stateful query fixes its number of state partitions when it first
@@ -70,7 +70,7 @@ def run_ingest_trips(spark: SparkSession, source: str, state_dir: str) -> DataFr
     """Land trip deliveries as text rows, each delivered row exactly once."""
     stream = stream_export(spark, source, "trips", export_schema(spark, source))
     sink = f"{state_dir}/landing"
-    _run(spark, ingest_trips(stream).writeStream.format("parquet").option("path", sink).outputMode("append"), state_dir)
+    run_stream(spark, ingest_trips(stream).writeStream.format("parquet").option("path", sink).outputMode("append"), state_dir)
     return spark.read.parquet(sink)
 
 
@@ -86,7 +86,7 @@ def run_trip_dedup(
     stream = stream_export(spark, source, "trips", export_schema(spark, source))
     sink = f"{state_dir}/trips"
     deduped = stream.dropDuplicates(["trip_id"]).select(*EXPORT_COLUMNS["trips"])
-    _run(
+    run_stream(
         spark,
         deduped.writeStream.format("parquet").option("path", sink).outputMode("append"),
         state_dir,
@@ -131,7 +131,7 @@ def run_station_departures(
     stream = stream_export(spark, source, "trips", export_schema(spark, source))
     agg = _departure_windows(stream, watermark)
     log = UpsertLog(f"{state_dir}/windows", ["start_station_id", "window_start"], agg.schema)
-    _run(
+    run_stream(
         spark,
         agg.writeStream.outputMode("update").foreachBatch(log.write_batch),
         state_dir,
@@ -161,7 +161,7 @@ def run_rider_spend_totals(
         )
     )
     log = UpsertLog(f"{state_dir}/totals", ["rider_id"], totals.schema)
-    _run(
+    run_stream(
         spark,
         totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
         state_dir,

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCHES = 10
 
 
-def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet rows at `path`, none if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -63,13 +63,13 @@ class UpsertLog:
 
     def _newest(self, spark: SparkSession, upto: int | None) -> DataFrame:
         rows = StructType([*self.schema.fields, StructField("batch", LongType())])
-        listed = _read(spark, f"{self._snapshots}/list/*", "batch long, rows string")
+        listed = read_if_written(spark, f"{self._snapshots}/list/*", "batch long, rows string")
         if upto is not None:
             listed = listed.filter(F.col("batch") < upto)
         last = listed.orderBy(F.col("batch").desc()).first()
-        log = _read(spark, self.folder, rows)
+        log = read_if_written(spark, self.folder, rows)
         if last is not None:
-            log = log.filter(F.col("batch") > last["batch"]).unionByName(_read(spark, last["rows"], rows))
+            log = log.filter(F.col("batch") > last["batch"]).unionByName(read_if_written(spark, last["rows"], rows))
         if upto is not None:
             log = log.filter(F.col("batch") <= upto)
         rest = [c for c in rows.names if c not in self.keys]
