@@ -11,7 +11,6 @@ it, which locates every occurrence.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import ahocorasick

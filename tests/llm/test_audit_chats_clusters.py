@@ -77,9 +77,9 @@ def test_audit_of_repeated_and_unnamed_rows(spark):
     rows = [(1, None, "a"), (1, None, "a"), (2, None, "a"), (None, "de", "b")]
     judged = judge_documents(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
     got = audit_filters(judged.withColumn("part", F.col("lang")), "AE").collect()
-    assert {(r.part, r.filter_order, r.step, r.kept, r.removed) for r in got} == {
-        (None, "AE", 1, 0, 2), (None, "AE", 2, 0, 0), (None, "EA", 1, 1, 1), (None, "EA", 2, 0, 1)
-    }
+    expected = {("AE", 1): (0, 2), ("AE", 2): (0, 0), ("EA", 1): (1, 1), ("EA", 2): (0, 1)}
+    assert {(r.filter_order, r.step): (r.kept, r.removed) for r in got} == expected
+    assert {r.part for r in got} == {None}
     assert audit_filters(judged.limit(0).withColumn("part", F.col("lang")), "AE").count() == 0
 
 
