@@ -1,7 +1,7 @@
 """What each report includes and leaves out of the raw trips and payments.
 
 Reports differ in their totals because they drop different rows. Each source is
-reduced once to its rows per rider and month; every report's verdict on such a
+reduced once to its rows per rider and month; whether a report includes such a
 group follows from the rider and the month alone.
 """
 
