@@ -12,6 +12,8 @@ texts, the large ones some terms of short texts. All of it is built-in Spark fun
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ WORD_BREAKS = "[\\x20\\x09-\\x0D]+"
 SUBSETS = 32
 PARTS = (32, 256, 2048, 16384)
 FEW = 5
+#: Most ranges of ids, which bounds what the driver holds of them.
+RANGES = 10_000
 
 
 def _terms(text: Column) -> Column:
@@ -66,16 +70,37 @@ def as_text(codes: Column) -> Column:
     return F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(F.pmod(c.cast("long"), F.lit(1 << 32))), 8, "0")), "")
 
 
+def id_range(docs: DataFrame, block: int) -> Column:
+    """The number of the range of about `block` documents that a doc_id falls in, however ids are spread.
+
+    Ranges end at quantiles of the ids. Each id is looked up among a few of the ends first, then between two of them.
+    """
+    many = min(RANGES, docs.count() // block)
+    if many < 2:
+        return F.lit(0)
+    cuts = docs.approxQuantile("doc_id", [k / many for k in range(1, many)], 0.25 / many)
+    cuts = sorted({int(cut) for cut in cuts})
+    step = math.isqrt(len(cuts)) + 1
+
+    def reached(ends: Column) -> Column:
+        return F.size(F.filter(ends, lambda end: end <= F.col("doc_id")))
+
+    def listed(ends: list[int]) -> Column:
+        return F.split(F.lit(",".join(map(str, ends))), ",").cast("array<long>")
+
+    first = reached(listed(cuts[::step])) * step
+    return F.when(first > 0, first - step + reached(F.slice(listed(cuts), first - step + 1, step))).otherwise(0)
+
+
 def with_next(docs: DataFrame, block: int = 1000) -> DataFrame:
     """`docs` (doc_id, text) with next_id and next_text of the next larger doc_id; the largest gets the smallest.
 
-    Ids are cut into ranges of about `block` documents. Each range is sorted on
+    Ids are cut into ranges of about `block` documents, or more where that would
+    make over RANGES ranges. Each range is sorted on
     its own and ends with a copy of the document that opens the next one. Of rows with
     one doc_id the first text in order stays.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, (high - low + 1) * block // n) if n else 1
-    docs = docs.select(F.floor((F.col("doc_id") - F.lit(low)) / width).alias("range"), "doc_id", "text")
+    docs = docs.select(id_range(docs, block).alias("range"), "doc_id", "text")
     opening = docs.groupBy("range").agg(F.min(F.struct("doc_id", "text")).alias("opening"))
     ranges, along = docs.select("range").distinct(), Window.orderBy("range")
     following = ranges.select("range", F.coalesce(F.lead("range").over(along), F.min("range").over(Window.partitionBy())).alias("then"))

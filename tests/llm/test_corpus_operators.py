@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridemart.llm import queries
 from ridemart.llm.embedding_links import link_embeddings
 from ridemart.llm.grading import fit_grades, grade_documents
-from ridemart.llm.imatch import compare_with_edits
+from ridemart.llm.imatch import compare_with_edits, id_range, with_next
 from ridemart.llm.language_id import identify_languages
 from ridemart.llm.licenses import TEMPLATES, license_notices
 from ridemart.llm.mixing import mix_sources
@@ -51,6 +51,17 @@ def test_edits_of_repeated_and_unnamed_rows(spark):
         assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_ranges_of_ids_are_even_however_ids_are_spread(spark):
+    ids = [*range(3000), *range(10**6, 10**9, 10**6), 2**60, 2**60 + 1, -7]
+    docs = spark.createDataFrame([(k, str(k)) for k in ids], "doc_id long, text string")
+    ranges = docs.select("doc_id", id_range(docs, 50).alias("range")).orderBy("doc_id").collect()
+    assert [r.range for r in ranges] == sorted(r.range for r in ranges)
+    assert max(Counter(r.range for r in ranges).values()) <= 100
+    ids.sort()
+    got = {r.doc_id: (r.next_id, r.next_text) for r in with_next(docs, 50).collect()}
+    assert got == {k: (n, str(n)) for k, n in zip(ids, [*ids[1:], ids[0]], strict=True)}
+
+
 @pytest.mark.parametrize(("documents", "words"), [(60, 40), (400, 6000)])
 def test_edited_texts_stay_near_whatever_their_length(spark, documents, words):
     draw = np.random.default_rng(5)
