@@ -159,5 +159,9 @@ def test_embedding_links_against_all_pairs(spark):
     linked = (unit @ unit.T >= 0.98) & (label[:, None] == label)
     np.fill_diagonal(linked, False)
     found = np.array([got[k].n_links for k in range(len(rows))])
-    assert (found <= linked.sum(axis=1)).all() and found.sum() >= 0.9 * linked.sum() > 0
+    assert (found == linked.sum(axis=1)).all() and found.any()
+    component = np.arange(len(rows))
+    for _ in rows:
+        component = np.minimum(component, np.where(linked, component, len(rows)).min(axis=1))
+    assert [got[k].component_id for k in range(len(rows))] == component.tolist()
     assert all(got[k].n_links == 0 and got[k].kept for k in range(900, 905))
