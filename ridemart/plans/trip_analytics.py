@@ -151,19 +151,19 @@ def approx_ride_time_quantiles(trips_enriched: DataFrame, accuracy: int = 10000)
     )
 
 
-def approx_distinct_riders_by_station_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact trips and HyperLogLog++ distinct riders per start station and month.
+def approx_distinct_riders_by_station_month(fact: DataFrame, log2_slots: int = 14) -> DataFrame:
+    """Exact trips and approximate distinct riders per start station and month.
 
-    Each group keeps one fixed-size sketch, merged across tasks, so rider ids
-    are never shuffled; relative standard error is `rsd`.
+    Each group keeps a HyperLogLog sketch, merged across tasks, so rider ids are
+    never shuffled. A sketch lists its first riders, so small groups take little
+    room and are exact; larger ones have a relative standard error of about
+    1 / sqrt(2**log2_slots), under one percent.
     """
     t = fact.filter(F.col("start_station_id").isNotNull() & F.col("start_at_date").isNotNull())
-    out = t.groupBy(
+    riders = F.hll_sketch_estimate(F.hll_sketch_agg("rider_id", F.lit(log2_slots)))
+    return t.groupBy(
         "start_station_id", F.year("start_at_date").alias("year"), F.month("start_at_date").alias("month")
-    ).agg(_count(), F.approx_count_distinct("rider_id", rsd).alias("_riders"))
-    return out.select(
-        "start_station_id", "year", "month", "trips", F.greatest(F.col("_riders"), F.lit(1)).alias("riders")
-    )
+    ).agg(_count(), F.greatest(riders, F.lit(1)).alias("riders"))
 
 
 def approx_heavy_station_pairs(fact: DataFrame, share: float = 0.001) -> DataFrame:
