@@ -88,7 +88,7 @@ def pagerank(
 ) -> DataFrame:
     """(id, rank) of damped PageRank with weighted edges and dangling nodes.
 
-    `edges` has `src`, `dst`, `weight` (no self loops). Rank mass of nodes
+    `edges` has `src`, `dst`, `weight` (between `nodes`, no self loops). Rank mass of nodes
     without out-edges is spread evenly over all nodes, like the teleport
     share. With that choice the ranks are proportional to the fixed point of
     x = (1 - d) / N + d * P'x, where P' moves each node's value along its
@@ -106,22 +106,18 @@ def pagerank(
     if n == 0:
         return ids.withColumn("rank", F.lit(0.0))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    share = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
-        .checkpoint(eager=True)
-    )
+    share = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
+    # An edge of no weight from each node to itself keeps nodes that nothing leads to.
+    share = share.unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("_p")))
+    share = share.coalesce(_parts(spark)).checkpoint(eager=True)
     teleport = (1.0 - damping) / n
 
     # Shuffle joins: a broadcast inside a chain of lazy steps would run one
     # extra job per step to collect the small side.
     def step(x: DataFrame) -> DataFrame:
-        inflow = share.join(x.select(F.col("id").alias("src"), "x").hint("shuffle_hash"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.sum(F.col("x") * F.col("_p")).alias("_in"))
-        return ids.join(inflow.hint("shuffle_hash"), "id", "left").select(
-            "id", (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0))).alias("x")
-        )
+        moved = share.join(x.select(F.col("id").alias("src"), "x").hint("shuffle_hash"), "src")
+        inflow = F.sum(F.col("x") * F.col("_p"))
+        return moved.groupBy(F.col("dst").alias("id")).agg((F.lit(teleport) + damping * inflow).alias("x"))
 
     x = ids.withColumn("x", F.lit(1.0 / n)).checkpoint(eager=True)
     while True:
