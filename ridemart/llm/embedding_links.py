@@ -22,7 +22,10 @@ from ridemart.sources.storage import ensure_checkpoint_dir
 
 TABLES = 8
 HASHES = 2
-CELL = 500
+#: Vectors of a large bucket that are compared with as many others in one go; its vectors are copied once for each so many.
+CELL = 4000
+#: Rows of a cell's matrix that are worked out at once.
+STRIP = 500
 
 
 def rotated(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -66,22 +69,38 @@ def buckets(rows: np.ndarray, tables: int = TABLES, hashes: int = HASHES, seed:
 
 
 def links_in_cell(
-    unit: np.ndarray, codes: np.ndarray, bucket: int, part: np.ndarray, limit: float
+    unit: np.ndarray, codes: np.ndarray, bucket: int, part: np.ndarray, across: bool, limit: float
 ) -> np.ndarray:
     """Matrix of pairs with a cosine of at least `limit` whose first common bucket is this one.
 
-    A cell of a large bucket holds two of its parts and compares one with the other.
+    A cell of a large bucket holds one of its parts, or two and compares one `across` to the other.
     """
-    linked = unit @ unit.T >= limit
-    np.fill_diagonal(linked, False)
-    if len(set(part.tolist())) > 1:
-        linked &= part[:, None] != part
-    a, b = np.nonzero(np.triu(linked))
-    earlier = np.zeros(len(a), dtype=bool)
-    for k in range(codes.shape[1]):
-        earlier |= ((codes[b] == codes[a, k][:, None]).any(axis=1)) & (codes[a, k] < bucket)
-    linked[a[earlier], b[earlier]] = linked[b[earlier], a[earlier]] = False
-    return linked
+    linked = np.zeros((len(unit), len(unit)), dtype=bool)
+    for at in range(0, len(unit), STRIP):
+        near = np.triu(unit[at : at + STRIP] @ unit[at:].T >= limit, 1)
+        if across:
+            near &= part[at : at + STRIP, None] != part[at:]
+        a, b = np.nonzero(near)
+        earlier = np.zeros(len(a), dtype=bool)
+        for k in range(codes.shape[1]):
+            own = codes[a + at, k]
+            # A table's bucket and probe are neighbours, and tables have no bucket in common.
+            for other in {k, min(k ^ 1, codes.shape[1] - 1)}:
+                earlier |= (own < bucket) & (own == codes[b + at, other])
+        near[a[earlier], b[earlier]] = False
+        linked[at : at + STRIP, at:] = near
+    return linked | linked.T
+
+
+def links_and_groups(linked: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many vectors each one is linked to, `copies` counted, and the first one that its links lead to."""
+    strips = [linked[at : at + STRIP] for at in range(0, len(linked), STRIP)]
+    group = np.arange(len(linked))
+    while True:
+        near = np.concatenate([np.where(strip, group, len(linked)).min(axis=1) for strip in strips])
+        if (near >= group).all():
+            return np.concatenate([strip @ copies for strip in strips]), group
+        group = np.minimum(group, near)
 
 
 def link_embeddings(vectors: DataFrame, limit: float = 0.98) -> DataFrame:
@@ -147,17 +166,13 @@ def link_embeddings(vectors: DataFrame, limit: float = 0.98) -> DataFrame:
                     np.frombuffer(b"".join(table.column(c)[a:b].to_pylist()), t).reshape(b - a, -1)
                     for c, t in (("unit", np.float64), ("codes", np.int64))
                 )
-                linked = links_in_cell(unit, codes, bucket[a], part[a:b], limit)
+                linked = links_in_cell(unit, codes, bucket[a], part[a:b], part[a] != other[a], limit)
                 some = np.flatnonzero(linked.any(axis=1))
                 if not len(some):
                     continue
-                linked, group, own = linked[np.ix_(some, some)], np.arange(len(some)), ids[a:b][some]
-                while True:
-                    lower = np.minimum(group, np.where(linked, group, len(some)).min(axis=1))
-                    if (lower == group).all():
-                        break
-                    group = lower
-                out = own, linked @ n[a:b][some], own[group]
+                own = ids[a:b][some]
+                links, group = links_and_groups(linked[np.ix_(some, some)], n[a:b][some])
+                out = own, links, own[group]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], ["id", "links", "to"])
 
     found = (

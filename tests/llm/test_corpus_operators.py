@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridemart.llm import queries
+from ridemart.llm import embedding_links, queries
 from ridemart.llm.embedding_links import link_embeddings
 from ridemart.llm.grading import fit_grades, grade_documents
 from ridemart.llm.imatch import compare_with_edits, id_range, with_next
@@ -146,7 +146,29 @@ def test_grades_of_held_out_documents(spark):
     assert share[0] <= 0.15 and share[1] <= 0.15 and share[2] >= 0.95
 
 
-def test_embedding_links_against_all_pairs(spark):
+@pytest.mark.parametrize("across", [False, True])
+def test_strips_of_a_cell_give_the_same_links(monkeypatch, across):
+    draw = np.random.default_rng(2)
+    unit = draw.normal(size=(8, 16))[draw.integers(0, 8, 70)] + 0.1 * draw.normal(size=(70, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    codes, part, copies = embedding_links.buckets(unit), draw.integers(0, 2, 70), draw.integers(1, 5, 70)
+    bucket = codes[0, 6]
+    first = np.array([[min({*a} & {*b}, default=bucket) >= bucket for b in codes.tolist()] for a in codes.tolist()])
+    linked = (unit @ unit.T >= 0.9) & first & ~np.eye(70, dtype=bool)
+    if across:
+        linked &= part[:, None] != part
+    for strip in (3, 500):
+        monkeypatch.setattr(embedding_links, "STRIP", strip)
+        got = embedding_links.links_in_cell(unit, codes, bucket, part, across, 0.9)
+        assert (got == linked).all() and linked.any()
+        links, group = embedding_links.links_and_groups(got, copies)
+        assert (links == linked @ copies).all()
+        assert (group <= np.where(linked, group, 70).min(axis=1)).all() and (group[group] == group).all()
+
+
+@pytest.mark.parametrize("cell", [4000, 5])
+def test_embedding_links_against_all_pairs(spark, monkeypatch, cell):
+    monkeypatch.setattr(embedding_links, "CELL", cell)
     draw = np.random.default_rng(3)
     base = draw.normal(size=(30, 64))
     near = base[draw.integers(0, 30, 400)] + 0.08 * draw.normal(size=(400, 64))
