@@ -149,18 +149,21 @@ def test_grades_of_held_out_documents(spark):
 @pytest.mark.parametrize("across", [False, True])
 def test_strips_of_a_cell_give_the_same_links(monkeypatch, across):
     draw = np.random.default_rng(2)
-    unit = draw.normal(size=(8, 16))[draw.integers(0, 8, 70)] + 0.1 * draw.normal(size=(70, 16))
+    unit = draw.normal(size=(8, 16))[draw.integers(0, 8, 70)] + 0.3 * draw.normal(size=(70, 16))
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     codes, part, copies = embedding_links.buckets(unit), draw.integers(0, 2, 70), draw.integers(1, 5, 70)
-    bucket = codes[0, 6]
+    # Links of pairs that have a bucket of the first table in common belong to that one.
+    bucket = codes[0, 2]
     first = np.array([[min({*a} & {*b}, default=bucket) >= bucket for b in codes.tolist()] for a in codes.tolist()])
-    linked = (unit @ unit.T >= 0.9) & first & ~np.eye(70, dtype=bool)
+    near = (unit @ unit.T >= 0.8) & ~np.eye(70, dtype=bool)
+    linked = near & first
+    assert 0 < linked.sum() < near.sum()
     if across:
         linked &= part[:, None] != part
     for strip in (3, 500):
         monkeypatch.setattr(embedding_links, "STRIP", strip)
-        got = embedding_links.links_in_cell(unit, codes, bucket, part, across, 0.9)
-        assert (got == linked).all() and linked.any()
+        got = embedding_links.links_in_cell(unit, codes, bucket, part, across, 0.8)
+        assert (got == linked).all()
         links, group = embedding_links.links_and_groups(got, copies)
         assert (links == linked @ copies).all()
         assert (group <= np.where(linked, group, 70).min(axis=1)).all() and (group[group] == group).all()
