@@ -61,6 +61,11 @@ def fingerprints(df: DataFrame, part: Column | None = None) -> dict[int | None,
     return {r[0]: (r[1], r[2]) for r in keyed.groupBy(PART).agg(F.count("*"), F.sum("_row")).collect()}
 
 
+def differing_parts(before: dict[int | None, tuple], after: dict[int | None, tuple]) -> list[int | None]:
+    """The parts whose fingerprints differ, or that only one side has."""
+    return [p for p in {**before, **after} if before.get(p) != after.get(p)]
+
+
 @dataclass
 class Warehouse:
     """A namespace of tables under one shared folder."""
@@ -150,15 +155,20 @@ class Warehouse:
         """
         stored = self.table(name) if self.exists(name) else None
         same_columns = stored is not None and stored.dtypes == df.dtypes
-        before = fingerprints(stored, part) if same_columns else {}
-        after = fingerprints(df, part)
-        changed = [p for p in {**before, **after} if before.get(p) != after.get(p)]
-        if same_columns and not changed:
+        if not same_columns:
+            # All rows are new, so they are written without being compared first.
+            if part is None:
+                self.replace(df, name)
+                return [0]
+            self.replace_parts(df, name, part)
+            return [p[0] for p in self.parts(name) or []]
+        changed = differing_parts(fingerprints(stored, part), fingerprints(df, part))
+        if not changed:
             return []
         if part is None:
             self.replace(df, name)
             return [0]
-        if same_columns and self.parts(name) is not None:
+        if self.parts(name) is not None:
             self.replace_parts(df.filter(is_part(part, changed)), name, part, changed)
         else:
             self.replace_parts(df, name, part)

@@ -40,3 +40,14 @@ def test_large_csv_exports_have_many_files(spark, tmp_path):
     write_csv_export(rows.coalesce(1), path, "stations")
     stored = read_export(spark, path, "stations", "csv")
     assert len(stored.inputFiles()) == 3 and stored.distinct().count() == 600_000
+
+
+def _no_comparison(*_):
+    raise AssertionError("rows of a new table were compared")
+
+
+def test_new_table_in_parts_is_written_without_comparing(star, wh, monkeypatch):
+    monkeypatch.setattr(warehouse, "fingerprints", _no_comparison)
+    fact = star.fact_trips()
+    written = wh.replace_changed(fact, "fact_trips", start_month())
+    assert sorted(written, key=str) == sorted((r[0] for r in fact.select(start_month()).distinct().collect()), key=str)
