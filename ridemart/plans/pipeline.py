@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridemart.plans import model, quality, reports
 from ridemart.sources.exports import Exports
 from ridemart.sources.storage import ensure_checkpoint_dir
-from ridemart.sources.warehouse import Warehouse, is_part
+from ridemart.sources.warehouse import Warehouse, differing_parts, fingerprints, is_part
 
 # Stored table names in run order.
 JOB_ORDER = (
@@ -229,16 +229,23 @@ def rows_per_partition(stored: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def merge_trip_delivery(stored_fact: DataFrame, delivery: DataFrame, riders: DataFrame) -> DataFrame:
+#: So many trip ids at most are sent to every task, to find their trips without shuffling the fact.
+FEW_TRIP_IDS = 500_000
+
+
+def merge_trip_delivery(
+    stored_fact: DataFrame, delivery: DataFrame, riders: DataFrame, replaced: DataFrame | None = None
+) -> DataFrame:
     """The trips fact after merging a new delivery of raw trips by trip id.
 
     Every stored row whose trip id appears in the delivery is replaced by the
     delivery's rows for that id; other stored rows are kept. Only the
     delivery's distinct ids meet the stored fact, in an anti join, so the
-    stored fact is neither re-parsed nor re-joined to riders.
+    stored fact is neither re-parsed nor re-joined to riders. `replaced` are those
+    ids that the stored fact has, if the caller knows them.
     """
     fresh = model.fact_trips(delivery, riders)
-    ids = delivery.select("trip_id").distinct()
+    ids = delivery.select("trip_id").distinct() if replaced is None else replaced
     kept = stored_fact.join(ids, "trip_id", "left_anti")
     return kept.select(*model.FACT_TRIPS_COLUMNS).unionByName(fresh.select(*model.FACT_TRIPS_COLUMNS))
 
@@ -252,18 +259,22 @@ def store_merged_trips(warehouse: Warehouse, delivery: DataFrame, riders: DataFr
     """Merge a delivery into the stored `fact_trips`, writing only months whose trips change.
 
     The stored ids find the rows that the delivery replaces, which may lie in other
-    months than the new ones. Returns the months written; a delivery that changes nothing
-    writes nothing. The first merge divides the table into months.
+    months than the new ones. Only ids are shuffled for that: those found are usually few
+    and go to every task. Returns the months that change; a delivery that changes nothing
+    writes nothing. The first merge divides the table into months as it writes it.
     """
-    if warehouse.parts("fact_trips") is None:
-        warehouse.replace_parts(warehouse.table("fact_trips"), "fact_trips", start_month())
-    fresh = model.fact_trips(delivery, riders)
-    old = warehouse.table("fact_trips").join(delivery.select("trip_id").distinct(), "trip_id", "left_semi")
+    ensure_checkpoint_dir(warehouse.spark)
+    stored = warehouse.table("fact_trips").select(*model.FACT_TRIPS_COLUMNS)
+    replaced = stored.select("trip_id").join(delivery.select("trip_id"), "trip_id", "left_semi").distinct().checkpoint()
+    if replaced.count() <= FEW_TRIP_IDS:
+        replaced = F.broadcast(replaced)
+    old, fresh = stored.join(replaced, "trip_id", "left_semi"), model.fact_trips(delivery, riders)
     old = old.select(*model.FACT_TRIPS_COLUMNS)
-    differing = old.exceptAll(fresh).union(fresh.exceptAll(old))
-    months = [r[0] for r in differing.select(start_month()).distinct().collect()]
-    if months:
-        merged = merge_trip_delivery(warehouse.table_parts("fact_trips", months), delivery, riders)
+    months = differing_parts(fingerprints(old, start_month()), fingerprints(fresh, start_month()))
+    if warehouse.parts("fact_trips") is None:
+        warehouse.replace_parts(merge_trip_delivery(stored, delivery, riders, replaced), "fact_trips", start_month())
+    elif months:
+        merged = merge_trip_delivery(warehouse.table_parts("fact_trips", months), delivery, riders, replaced)
         warehouse.replace_parts(merged.filter(is_part(start_month(), months)), "fact_trips", start_month(), months)
     return months
 

@@ -42,6 +42,13 @@ def test_large_csv_exports_have_many_files(spark, tmp_path):
     assert len(stored.inputFiles()) == 3 and stored.distinct().count() == 600_000
 
 
+def test_first_merge_writes_the_fact_once(star, wh):
+    trips, riders = star.exports.trips(), star.dim_riders()
+    wh.replace(fact_trips(trips, riders), "fact_trips")
+    store_merged_trips(wh, trips.filter("ended_at >= '2022-07-01'"), riders)
+    assert wh.parts("fact_trips") and wh.commits().filter("table_name = 'fact_trips'").count() == 2
+
+
 def _no_comparison(*_):
     raise AssertionError("rows of a new table were compared")
 
