@@ -58,3 +58,7 @@ def test_new_table_in_parts_is_written_without_comparing(star, wh, monkeypatch):
     fact = star.fact_trips()
     written = wh.replace_changed(fact, "fact_trips", start_month())
     assert sorted(written, key=str) == sorted((r[0] for r in fact.select(start_month()).distinct().collect()), key=str)
+
+
+def test_open_data_shuffles_whole_trips_once(star, plan):
+    assert plan(open_data.trips_open_data(star.fact_trips())).count("Exchange hashpartitioning") == 2
