@@ -91,6 +91,8 @@ def chunked_consecutive_pairs(
     order: Sequence[Column],
     carry: Sequence[str],
     is_link: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+    of_previous: Sequence[str] | None = None,
+    of_next: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per `key`, count consecutive row pairs (previous, next) that satisfy `is_link`.
 
@@ -99,7 +101,10 @@ def chunked_consecutive_pairs(
     returning a column of the previous and of the current row. Pairs inside a
     finest chunk use a window over that chunk; pairs across a border pair the
     last row of one chunk with the first row of the next, level by level from
-    the finest chunks up. Returns (key, rows, links) for every key.
+    the finest chunks up. Returns (key, rows, links) for every key. Where chunks
+    hold few rows, most of what is shuffled are their first and last rows:
+    `of_previous` and `of_next` name the columns of `carry` that the test reads of
+    either row, by default all.
     """
     levels = _as_list(chunk)
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
@@ -114,8 +119,8 @@ def chunked_consecutive_pairs(
     summary = within.groupBy(*finest).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("_link").cast("long").alias("_links"),
-        F.min(F.struct("_ord", *carry)).alias("_first"),
-        F.max(F.struct("_ord", *carry)).alias("_last"),
+        F.min_by(F.struct(*(of_next or carry)), F.struct("_ord", *carry)).alias("_first"),
+        F.max_by(F.struct(*(of_previous or carry)), F.struct("_ord", *carry)).alias("_last"),
     )
     # Stitch the finest level into its parent, then that into its parent...
     for i in range(len(levels) - 1, -1, -1):
@@ -129,7 +134,7 @@ def chunked_consecutive_pairs(
         summary = stitched.groupBy(*parent).agg(
             F.sum("_rows").alias("_rows"),
             (F.sum("_links") + F.sum("_border")).alias("_links"),
-            F.min("_first").alias("_first"),
-            F.max("_last").alias("_last"),
+            F.min_by("_first", levels[i]).alias("_first"),
+            F.max_by("_last", levels[i]).alias("_last"),
         )
     return summary.select(key, F.col("_rows").alias("rows"), F.col("_links").cast("bigint").alias("links"))

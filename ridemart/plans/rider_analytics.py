@@ -127,9 +127,12 @@ def trip_chains(fact: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     Exact copies are removed first. Trips are ordered by start, trip id and
     end (NULL ends last); the ordering is split by start day and ten-minute
     block of the start, so that a rider with a huge number of trips is still
-    processed by many tasks.
+    processed by many tasks. Trips are dealt out by these blocks, which hold all
+    copies of a trip, so that they are shuffled once.
     """
-    t = fact.filter(F.col("start_at").isNotNull()).distinct()
+    block = F.floor(F.unix_seconds("start_at") / 600)
+    t = fact.filter(F.col("start_at").isNotNull()).withColumn("_block", block)
+    t = t.repartition("rider_id", "start_at_date", "_block").distinct()
     t = t.select(
         "rider_id",
         "start_at_date",
@@ -140,7 +143,7 @@ def trip_chains(fact: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
         "end_station_id",
         F.unix_seconds("start_at").alias("start_s"),
         F.unix_seconds("ended_at").alias("end_s"),
-        F.floor(F.unix_seconds("start_at") / 600).alias("_block"),
+        "_block",
     )
 
     def is_link(prev, cur):
@@ -161,6 +164,8 @@ def trip_chains(fact: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
         order=[F.col("start_at"), F.col("trip_id"), F.col("ended_at").isNull(), F.col("ended_at")],
         carry=["start_station_id", "end_station_id", "start_s", "end_s"],
         is_link=is_link,
+        of_previous=["end_station_id", "end_s"],
+        of_next=["start_station_id", "start_s"],
     )
     return pairs.filter(F.col("links") > 0).select(
         "rider_id", F.col("rows").cast("bigint").alias("trips"), "links"

@@ -62,3 +62,8 @@ def test_new_table_in_parts_is_written_without_comparing(star, wh, monkeypatch):
 
 def test_open_data_shuffles_whole_trips_once(star, plan):
     assert plan(open_data.trips_open_data(star.fact_trips())).count("Exchange hashpartitioning") == 2
+
+
+def test_trip_chains_shuffle_whole_trips_once(star, plan):
+    shuffles = [x for x in plan(rider_analytics.trip_chains(star.typed_trips())).splitlines() if "Exchange hashpartitioning" in x]
+    assert len(shuffles) == 3
