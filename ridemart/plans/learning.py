@@ -127,7 +127,10 @@ def _duration_examples(trips_enriched: DataFrame) -> DataFrame:
     member_code = F.when(F.col("is_member"), 1).when(~F.col("is_member"), 0).otherwise(2)
     age = F.col("rider_age_at_time")
     age_code = F.when(age.isNull() | (age < 0), 0).otherwise(F.least(F.floor(age / 5) + 1, F.lit(21)))
-    return trips_enriched.filter(F.col("time_spent").between(60, 86400)).select(
+    # From 60 to 86,400 seconds, in a test that names the duration once: it runs where trips are
+    # read, and each mention parses both times from text again.
+    usable = F.coalesce(F.abs(F.col("time_spent") - 43230) <= 43170, F.lit(False))
+    return trips_enriched.filter(usable).select(
         "trip_id",
         "start_at",
         "start_at_date",
@@ -161,7 +164,8 @@ def ride_duration_model(trips_enriched: DataFrame, holdout: Column | None = None
         "start_station_id",
         ((F.col("_s") + F.lit(smoothing * overall)) / (F.col("_n") + F.lit(smoothing))).alias("station_mean"),
     )
-    ex = ex.join(stations, "start_station_id", "left").withColumn(
+    # One row per station, so every task can have them all and the rides stay where they are.
+    ex = ex.join(F.broadcast(stations), "start_station_id", "left").withColumn(
         "station_mean", F.coalesce("station_mean", F.lit(overall))
     )
     cats = ["hour", "weekday", "month", "bike", "member", "age_band"]

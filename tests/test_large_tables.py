@@ -60,6 +60,13 @@ def test_new_table_in_parts_is_written_without_comparing(star, wh, monkeypatch):
     assert sorted(written, key=str) == sorted((r[0] for r in fact.select(start_month()).distinct().collect()), key=str)
 
 
+def test_choosing_rides_by_duration_parses_times_once(star, plan):
+    lines = plan(learning._duration_examples(star.trips_enriched())).splitlines()
+    chosen = next(x for x in lines if "Filter" in x and "ended_at" in x and "try_cast" in x)
+    # One duration names the start's text eight times.
+    assert chosen.count("start_at") <= 8
+
+
 def test_open_data_shuffles_whole_trips_once(star, plan):
     assert plan(open_data.trips_open_data(star.fact_trips())).count("Exchange hashpartitioning") == 2
 
