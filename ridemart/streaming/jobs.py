@@ -18,6 +18,8 @@ watermark, stateful jobs keep one state entry per key; for very many keys set
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,9 +76,14 @@ def run_ingest_trips(spark: SparkSession, source: str, state_dir: str) -> DataFr
     return spark.read.parquet(sink)
 
 
-def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per core of the cluster."""
-    return max(1, spark.sparkContext.defaultParallelism)
+#: Delivered rows for one state partition, which a task holds in memory.
+ROWS_PER_STATE_PARTITION = 500_000
+
+
+def default_state_partitions(spark: SparkSession, source: str) -> int:
+    """One state partition per core of the cluster, and more if the first deliveries are large."""
+    rows = spark.read.parquet(source).count()
+    return max(1, spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_STATE_PARTITION))
 
 
 def run_trip_dedup(
@@ -90,7 +97,7 @@ def run_trip_dedup(
         spark,
         deduped.writeStream.format("parquet").option("path", sink).outputMode("append"),
         state_dir,
-        state_partitions or default_state_partitions(spark),
+        state_partitions or default_state_partitions(spark, source),
     )
     return spark.read.parquet(sink)
 
@@ -135,7 +142,7 @@ def run_station_departures(
         spark,
         agg.writeStream.outputMode("update").foreachBatch(log.write_batch),
         state_dir,
-        state_partitions or default_state_partitions(spark),
+        state_partitions or default_state_partitions(spark, source),
     )
     return log.table(spark)
 
@@ -165,6 +172,6 @@ def run_rider_spend_totals(
         spark,
         totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
         state_dir,
-        state_partitions or default_state_partitions(spark),
+        state_partitions or default_state_partitions(spark, source),
     )
     return log.table(spark)

@@ -67,6 +67,12 @@ def test_choosing_rides_by_duration_parses_times_once(star, plan):
     assert chosen.count("start_at") <= 8
 
 
+def test_state_partitions_follow_the_first_deliveries(spark, monkeypatch):
+    source = f"{data_dir('sf0.001')}/trips.parquet"
+    monkeypatch.setattr(jobs, "ROWS_PER_STATE_PARTITION", 100)
+    assert jobs.default_state_partitions(spark, source) >= spark.read.parquet(source).count() / 100
+
+
 def test_open_data_shuffles_whole_trips_once(star, plan):
     assert plan(open_data.trips_open_data(star.fact_trips())).count("Exchange hashpartitioning") == 2
 
