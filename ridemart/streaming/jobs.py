@@ -112,7 +112,9 @@ def _departure_windows(stream: DataFrame, watermark: str | None) -> DataFrame:
     ).filter(F.col("event_time").isNotNull() & F.col("start_station_id").isNotNull())
     if watermark is not None:
         events = events.withWatermark("event_time", watermark)
-    return events.groupBy("start_station_id", F.window("event_time", "15 minutes")).agg(
+    # Few trips share a window, so they are dealt out before they are counted: each task then holds its own windows only.
+    windows = events.select("start_station_id", F.window("event_time", "15 minutes").alias("window"))
+    return windows.repartition("start_station_id", "window").groupBy("start_station_id", "window").agg(
         F.count(F.lit(1)).alias("departures")
     ).select(
         "start_station_id",

@@ -80,3 +80,9 @@ def test_open_data_shuffles_whole_trips_once(star, plan):
 def test_trip_chains_shuffle_whole_trips_once(star, plan):
     shuffles = [x for x in plan(rider_analytics.trip_chains(star.typed_trips())).splitlines() if "Exchange hashpartitioning" in x]
     assert len(shuffles) == 3
+
+
+def test_windows_are_dealt_out_before_departures_are_counted(star, plan):
+    lines = plan(jobs._departure_windows(star.exports.trips(), "2 hours")).splitlines()
+    shuffle = next(i for i, x in enumerate(lines) if "Exchange hashpartitioning" in x)
+    assert not any("Aggregate" in x for x in lines[shuffle:])
