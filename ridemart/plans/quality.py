@@ -72,8 +72,14 @@ def quarantine_reason(trips: DataFrame, rider_ids: DataFrame, station_ids: DataF
 
 
 def trips_distinct(trips: DataFrame) -> DataFrame:
-    """One row per distinct raw trip row; corrected versions of an id all stay."""
-    return trips.distinct()
+    """One row per distinct raw trip row; corrected versions of an id all stay.
+
+    Copies are rare, so rows are dealt out by id and sorted there: looking for copies
+    in each input file before would only fill memory.
+    """
+    copies = Window.partitionBy(*trips.columns).orderBy("trip_id")
+    numbered = trips.repartition("trip_id").withColumn("_copy", F.row_number().over(copies))
+    return numbered.filter("_copy = 1").drop("_copy")
 
 
 def trip_redelivery_report(trips: DataFrame) -> DataFrame:

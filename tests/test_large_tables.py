@@ -77,6 +77,10 @@ def test_open_data_shuffles_whole_trips_once(star, plan):
     assert plan(open_data.trips_open_data(star.fact_trips())).count("Exchange hashpartitioning") == 2
 
 
+def test_copies_are_looked_for_after_the_shuffle_only(star, plan):
+    assert "Aggregate" not in plan(quality.trips_distinct(star.exports.trips()))
+
+
 def test_trip_chains_shuffle_whole_trips_once(star, plan):
     shuffles = [x for x in plan(rider_analytics.trip_chains(star.typed_trips())).splitlines() if "Exchange hashpartitioning" in x]
     assert len(shuffles) == 3
