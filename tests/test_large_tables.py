@@ -60,6 +60,13 @@ def test_new_table_in_parts_is_written_without_comparing(star, wh, monkeypatch):
     assert sorted(written, key=str) == sorted((r[0] for r in fact.select(start_month()).distinct().collect()), key=str)
 
 
+def test_table_with_new_columns_is_written_without_comparing(spark, wh, monkeypatch):
+    wh.replace(spark.range(3), "t")
+    monkeypatch.setattr(warehouse, "fingerprints", _no_comparison)
+    assert wh.replace_changed(spark.range(3).selectExpr("id", "id AS other"), "t") == [0]
+    assert wh.table("t").columns == ["id", "other"]
+
+
 def test_choosing_rides_by_duration_parses_times_once(star, plan):
     lines = plan(learning._duration_examples(star.trips_enriched())).splitlines()
     chosen = next(x for x in lines if "Filter" in x and "ended_at" in x and "try_cast" in x)
