@@ -55,6 +55,19 @@ WAVES = (
 )
 
 
+#: More riders than Spark sends to every task; their joins then look them up in hash tables.
+MANY_RIDERS = 500_000
+
+
+def riders_to_join(stored: DataFrame) -> DataFrame:
+    """The stored riders for a join to a whole fact, which isn't sorted for it if riders are many.
+
+    Each task holds its share of the riders in memory, one short row for each. Few
+    riders are left to Spark, which may send them to every task instead.
+    """
+    return stored.hint("shuffle_hash") if stored.count() > MANY_RIDERS else stored
+
+
 @dataclass
 class Rebuild:
     """One run of the full warehouse rebuild over a folder of exports."""
@@ -87,8 +100,10 @@ class Rebuild:
             "dim_riders": lambda: model.dim_riders(t("bronze_riders")),
             "dim_stations": lambda: model.dim_stations(t("bronze_stations")),
             "dim_date": lambda: model.dim_date(self.spark, self.calendar_begin, self.calendar_end),
-            "fact_trips": lambda: model.fact_trips(t("bronze_trips"), t("dim_riders")),
-            "fact_payments": lambda: model.fact_payments(t("bronze_payments"), t("dim_riders"), self.amount_type),
+            "fact_trips": lambda: model.fact_trips(t("bronze_trips"), riders_to_join(t("dim_riders"))),
+            "fact_payments": lambda: model.fact_payments(
+                t("bronze_payments"), riders_to_join(t("dim_riders")), self.amount_type
+            ),
             "gold_trips_time_per_age": lambda: reports.ride_time_by_age(t("fact_trips"), sort=False),
             "gold_trips_time_per_membertype": lambda: reports.ride_time_by_membership(t("fact_trips"), t("dim_riders")),
             "gold_trips_time_per_stations": lambda: reports.ride_time_by_station_pair(t("fact_trips")),

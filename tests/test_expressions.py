@@ -10,6 +10,7 @@ from ridemart.functions import (
     age_years,
     age_years_between_dates,
     epoch_seconds,
+    months_elapsed,
     normalized_key,
     parse_boolean,
     parse_date,
@@ -98,6 +99,17 @@ def test_age_rules(spark):
     assert same == 20
 
 
+def test_age_is_whole_years_of_elapsed_months(spark, capsys):
+    births = spark.createDataFrame([(d,) for d in ("2000-02-28", "2000-02-29", "2001-01-31", "2002-04-30", None)], "born string")
+    hours = spark.range(0, 1530 * 24, 23).selectExpr("timestamp_ntz'1999-12-27 00:00:00' + make_dt_interval(0, id, 0, 0) AS at")
+    at, born = F.col("at"), F.col("born").cast("date")
+    ages = hours.crossJoin(births).select(age_years(at, born).alias("age"), (months_elapsed(at, born) / 12).cast("int").alias("want"))
+    assert ages.filter(~F.col("age").eqNullSafe(F.col("want"))).count() == 0
+    assert {r.age for r in ages.distinct().collect()} == {None, -2, -1, 0, 1, 2, 3, 4}
+    ages.select("age").explain()
+    assert "round(" not in capsys.readouterr().out
+
+
 def test_normalized_key(spark):
     got = one_col(spark, [" Classic_Bike", "classic_bike\t", None, "Électric "], normalized_key)
     assert got == ["classic_bike", "classic_bike", None, "électric"]

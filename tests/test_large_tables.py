@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from ridemart.plans import learning, open_data, quality, rider_analytics
+from ridemart.plans import learning, open_data, pipeline, quality, rider_analytics, upgrade
 from ridemart.plans.model import Star, fact_trips
 from ridemart.plans.pipeline import start_month, store_merged_trips
 from ridemart.sources import warehouse
@@ -67,6 +67,20 @@ def test_table_with_new_columns_is_written_without_comparing(spark, wh, monkeypa
     assert wh.table("t").columns == ["id", "other"]
 
 
+def test_facts_are_not_sorted_to_join_many_riders(spark, wh, plan, monkeypatch):
+    pipeline.rebuild(spark, data_dir("odd"), wh)
+    monkeypatch.setattr(pipeline, "MANY_RIDERS", 1)
+    for name in upgrade.FACTS:
+        text = plan(upgrade._upgraded(wh, name, "decimal(14,2)"))
+        assert "ShuffledHashJoin" in text and "Sort" not in text
+
+
+def test_age_at_account_start_is_computed_once_a_rider(star, plan):
+    lines = plan(star.fact_payments()).splitlines()
+    join = next(i for i, x in enumerate(lines) if "Join" in x)
+    assert any("last_day" in x for x in lines[join:]) and not any("last_day" in x for x in lines[:join])
+
+
 def test_choosing_rides_by_duration_parses_times_once(star, plan):
     lines = plan(learning._duration_examples(star.trips_enriched())).splitlines()
     chosen = next(x for x in lines if "Filter" in x and "ended_at" in x and "try_cast" in x)
